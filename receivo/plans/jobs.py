@@ -346,8 +346,20 @@ def boosted_model(spark, base_dir):
     return _family(spark, base_dir, "boosted")
 
 
-def _run(spark, base_dir):
-    return models.train_models(_labelled(spark, base_dir))
+# One training run serves every model report of the same inputs in a session:
+# the leaderboard, folds, calibration, importances and probabilities all
+# describe the same fitted models.
+_RUNS: dict = {}
+
+
+def _run(spark, base_dir, cfg: RiskConfig = DEFAULT_CONFIG):
+    key = (id(spark), base_dir, cfg)
+    run = _RUNS.get(key)
+    if run is None:
+        run = models.train_models(_labelled(spark, base_dir), cfg.models)
+        _RUNS.clear()
+        _RUNS[key] = run
+    return run
 
 
 def cross_validation(spark, base_dir):
