@@ -58,12 +58,14 @@ def histogram(df: DataFrame, value_col: str, n_bins: int, group_col: str | None
         F.explode(F.sequence(F.lit(1), F.lit(n_bins))).alias("bin"), "lo", "w"
     )
     grid = groups.crossJoin(F.broadcast(bins))
-    out = grid.join(counts, ["group_value", "bin"], "left")
+    # a histogram without groups has one null group: compare groups null-safely
+    cond = grid["group_value"].eqNullSafe(counts["group_value"]) & (grid["bin"] == counts["bin"])
+    out = grid.join(counts, cond, "left")
     return out.select(
-        "group_value",
-        "bin",
-        (F.col("lo") + (F.col("bin") - 1) * F.col("w")).alias("lower"),
-        (F.col("lo") + F.col("bin") * F.col("w")).alias("upper"),
+        grid["group_value"],
+        grid["bin"],
+        (F.col("lo") + (grid["bin"] - 1) * F.col("w")).alias("lower"),
+        (F.col("lo") + grid["bin"] * F.col("w")).alias("upper"),
         F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
     ).orderBy(F.asc_nulls_first("group_value"), "bin")
 
