@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from receivo.functions.columns import round_half_even
+from receivo.functions.quantiles import exact_percentile
 
 
 def running_totals_desc(df: DataFrame, order_col: str, cols: list[str]) -> DataFrame:
@@ -133,7 +134,6 @@ def ml_opinion_kpis(divergence: DataFrame) -> DataFrame:
     k = divergence.agg(
         F.count(F.lit(1)).alias("_n"),
         F.avg(p).alias("mean_prob"),
-        F.percentile(p, 0.5).alias("median_prob"),
         F.count_if(p >= 40).alias("n_ge40"),
         F.count_if(p < 20).alias("n_lt20"),
         F.coalesce(F.sum("high_score_low_prob"), F.lit(0)).cast("bigint").alias("n_high_low"),
@@ -144,7 +144,8 @@ def ml_opinion_kpis(divergence: DataFrame) -> DataFrame:
     def pct(c):
         return F.try_divide(100.0 * F.col(c), F.col("_n"))
 
-    return k.select(
+    median = exact_percentile(divergence, "probability", 0.5).select(F.col("q").alias("median_prob"))
+    return k.crossJoin(median).select(
         "mean_prob",
         "median_prob",
         "n_ge40",

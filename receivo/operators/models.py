@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 
 from receivo.config import DEFAULT_CONFIG, MODEL_FEATURES, ModelConfig
 from receivo.functions.columns import round_half_even
+from receivo.functions.quantiles import exact_percentiles
 from receivo.operators.metrics import average_precision, roc_curve
 
 FAMILIES = ("logistic", "forest", "boosted")
-_BUCKET_BITS = 6
+_BUCKET_BITS = 12
 
 
 # ---------------------------------------------------------------- split
@@ -36,7 +37,7 @@ def stratified_split(labelled: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG.mode
     """Reproducible stratified hold-out and five training folds.
 
     Payers are ordered inside their class by a seeded hash of the id. The
-    order is numbered without a single-task window: rows fall in 64
+    order is numbered without a single-task window: rows fall in 4096
     order-preserving hash buckets (the top bits of the hash), are numbered
     inside (class, bucket), and offset by the sizes of the earlier buckets.
     The first t_c payers of class c are the test set, where the t_c add up to
@@ -45,7 +46,7 @@ def stratified_split(labelled: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG.mode
     h = F.xxhash64(F.lit(cfg.seed), F.col("payer_id"))
     rows = labelled.select("payer_id", "target").withColumns({"_h": h, "_b": F.shiftright(h, 64 - _BUCKET_BITS)})
     sizes = rows.groupBy("target", "_b").agg(F.count(F.lit(1)).alias("_size"))
-    # at most 2 * 64 rows
+    # at most 2 * 4096 rows
     before = Window.partitionBy("target").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("target", "_b", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_off"))
     quota = _test_quota(sizes, cfg.test_share)
@@ -85,7 +86,11 @@ def _test_quota(sizes: DataFrame, share: float) -> DataFrame:
 def fit_impute_scale(train: DataFrame, features=MODEL_FEATURES) -> DataFrame:
     """One row of statistics fitted on training rows: median per feature, then mean
     and population deviation of the imputed values."""
-    med = train.agg(*[F.median(c).alias(f"med_{c}") for c in features])
+    long = train.select(*[F.col(c).cast("double").alias(c) for c in features]).unpivot([], list(features), "_f", "_v")
+    q = exact_percentiles(long, "_v", [0.5], ["_f"]).select("_f", F.get("quantiles", 0).alias("_m"))
+    med = q.groupBy().pivot("_f", list(features)).agg(F.first("_m")).select(
+        *[F.col(c).alias(f"med_{c}") for c in features]
+    )
     imputed = train.crossJoin(F.broadcast(med)).select(
         *[F.coalesce(F.col(c), F.col(f"med_{c}")).alias(c) for c in features]
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from receivo.config import MODEL_FEATURES
 from receivo.functions.columns import industry_class, round_half_even
+from receivo.functions.quantiles import exact_percentiles
 from receivo.operators.ranking import top_ranked
 from receivo.operators.registry import industry_name_lookup, registry
 
@@ -83,11 +84,11 @@ CENTRE_COLUMNS = (
 def distribution_centres(payers: DataFrame, columns=CENTRE_COLUMNS) -> DataFrame:
     """Count, interpolated median and mean of each column over distinct payers."""
     long = _long(registry(payers), columns)
-    return long.groupBy("column_name").agg(
-        F.count("value").alias("n"),
-        F.percentile("value", 0.5).alias("median"),
-        F.avg("value").alias("mean"),
+    means = long.groupBy("column_name").agg(F.count("value").alias("n"), F.avg("value").alias("mean"))
+    medians = exact_percentiles(long, "value", [0.5], ["column_name"]).select(
+        "column_name", F.get("quantiles", 0).alias("median")
     )
+    return means.join(medians, "column_name", "left").select("column_name", "n", "median", "mean")
 
 
 def box_stats(long: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
@@ -96,15 +97,12 @@ def box_stats(long: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
     `groups` lists every key that must appear, even without values (n 0).
     """
     vals = long.where(F.col("value").isNotNull())
-    q = vals.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile("value", [0.25, 0.5, 0.75]).alias("_q"),
-    ).select(
+    q = exact_percentiles(vals, "value", [0.25, 0.5, 0.75], keys).withColumnRenamed("quantiles", "_q").select(
         *keys,
         "n",
-        F.col("_q")[0].alias("q1"),
-        F.col("_q")[1].alias("median"),
-        F.col("_q")[2].alias("q3"),
+        F.get("_q", 0).alias("q1"),
+        F.get("_q", 1).alias("median"),
+        F.get("_q", 2).alias("q3"),
     ).withColumn("iqr", F.col("q3") - F.col("q1"))
     lo = F.col("q1") - 1.5 * F.col("iqr")
     hi = F.col("q3") + 1.5 * F.col("iqr")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from receivo.config import DEFAULT_CONFIG, RiskConfig
 from receivo.functions.columns import clip01, industry_class, rating, sector
+from receivo.functions.quantiles import exact_percentile
 from receivo.operators.ranking import top_ranked
 
 
@@ -36,8 +37,8 @@ def payer_filter(
 
 def delay_cap(reg: DataFrame, quantile: float = 0.99) -> DataFrame:
     """One row: `cap` = max(1, interpolated quantile of avg_delay_days), 1 when all are null."""
-    return reg.agg(F.percentile("avg_delay_days", quantile).alias("_p")).select(
-        F.greatest(F.col("_p"), F.lit(1.0)).alias("cap")
+    return exact_percentile(reg, "avg_delay_days", quantile).select(
+        F.greatest(F.col("q"), F.lit(1.0)).alias("cap")
     )
 
 
@@ -125,10 +126,8 @@ def score_by_state(payers: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> DataF
 
 def delay_p75(payers: DataFrame) -> DataFrame:
     """Interpolated 75th percentile of avg_delay_days over distinct payers."""
-    return registry(payers).agg(
-        F.percentile("avg_delay_days", 0.75).alias("p75"),
-        F.count("avg_delay_days").alias("n_values"),
-    )
+    q = exact_percentile(registry(payers), "avg_delay_days", 0.75)
+    return q.select(F.col("q").alias("p75"), F.col("n").alias("n_values"))
 
 
 def approx_delay_cap(payers: DataFrame, quantile: float = 0.99, accuracy: int = 10000) -> DataFrame:
