@@ -23,7 +23,7 @@ from receivo.config import (
     TOTAL_DEFAULT_SERIES,
     RiskConfig,
 )
-from receivo.functions.columns import dmy_date, industry_class, iso_date, plain_decimal, round_half_even, sector
+from receivo.functions.columns import dmy_date, industry_class, plain_decimal, round_half_even, sector
 
 FLAT_BODY = "array<struct<data:string,valor:string>>"
 NESTED_BODY = "array<struct<resultados:array<struct<series:array<struct<serie:map<string,string>>>>>>>"
@@ -84,21 +84,30 @@ def series_points(payloads: DataFrame) -> DataFrame:
     return flat.unionByName(nested)
 
 
-def latest_per_period(points: DataFrame) -> DataFrame:
-    """One row per (series_id, period): the point of the latest response, and within it
-    the last element. Order-free, so merging in any order or twice gives one table."""
-    pos = F.coalesce(F.col("pos"), F.lit(0)) if "pos" in points.columns else F.lit(0)
-    win = points.groupBy("series_id", "period").agg(
-        F.max_by(
-            F.struct("value", "obs_date", "fetched_at"), F.struct(F.col("fetched_at"), pos)
-        ).alias("w")
+def _resolve_points(df: DataFrame) -> DataFrame:
+    """One row per (series_id, period): the point of the latest response, and within
+    it the last element. Order-free, so merging in any order or twice gives one table."""
+    best = df.groupBy("series_id", "period").agg(
+        F.max_by(F.struct("value", "obs_date", "fetched_at", "pos"), F.struct("fetched_at", "pos")).alias("w")
     )
-    return win.select("series_id", "period", "w.obs_date", "w.value", "w.fetched_at")
+    return best.select("series_id", "period", "w.obs_date", "w.value", "w.fetched_at", "w.pos")
+
+
+def merge_series_table(spark, path: str, payloads: DataFrame) -> int:
+    """Upsert the points of `payloads` into the keyed series table at `path`.
+
+    The latest response wins per (series, period) whatever order batches come
+    in, so landing the same payloads again, or in other batches, leaves the
+    same table. Returns the table's snapshot number.
+    """
+    from receivo.sources.sinks import merge_keyed
+
+    return merge_keyed(spark, path, series_points(payloads), ["series_id", "period"], resolve=_resolve_points)
 
 
 def merged_series(payloads: DataFrame) -> DataFrame:
     """The long series table built from all landed responses."""
-    return latest_per_period(series_points(payloads))
+    return _resolve_points(series_points(payloads)).drop("pos")
 
 
 def series_latest(series: DataFrame) -> DataFrame:
@@ -335,5 +344,5 @@ __all__ = [
     "series_panel",
     "industry_macro_profile",
     "dominant_sector",
-    "iso_date",
+    "merge_series_table",
 ]

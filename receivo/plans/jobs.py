@@ -578,18 +578,10 @@ def nested_series_decode(spark, base_dir):
 def _merge_series(spark, base_dir) -> tuple[DataFrame, str]:
     """Upsert every decoded point into a keyed series table; returns it and its folder."""
     out = new_work_dir(spark, "macro_series")
-    points = macro.series_points(_payloads(spark, base_dir))
-    sinks.merge_keyed(spark, out, points, ["series_id", "period"], resolve=_resolve_points)
+    macro.merge_series_table(spark, out, _payloads(spark, base_dir))
     return sinks.read_keyed(spark, out), out
 
 
-def _resolve_points(df: DataFrame) -> DataFrame:
-    best = df.groupBy("series_id", "period").agg(
-        F.max_by(F.struct("value", "obs_date", "fetched_at", "pos"), F.struct("fetched_at", "pos")).alias("w")
-    )
-    return best.select("series_id", "period", "w.obs_date", "w.value", "w.fetched_at", "w.pos")
-
-
 def macro_series_merge(spark, base_dir):
     series, _ = _merge_series(spark, base_dir)
     return series.select("series_id", "period", "obs_date", "value", "fetched_at")

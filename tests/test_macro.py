@@ -103,3 +103,23 @@ def test_moving_average(spark):
         "series_id string, period string, obs_date date, value double, fetched_at timestamp",
     )
     assert [r.ma3 for r in macro.series_moving_average(s).collect()] == [None, None, 2.0, 3.0]
+
+
+def test_series_table_merge_is_order_free_and_idempotent(spark, data_dir):
+    import tempfile
+
+    from receivo.sources.sinks import read_keyed
+    from receivo.sources.tables import Inputs
+
+    payloads = Inputs(spark, f"{data_dir}/sf0.01").macro_payloads
+    early = payloads.where(F.col("fetched_at") < "2024-09-15")
+    late = payloads.where(F.col("fetched_at") >= "2024-09-15")
+    a = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/series"
+    b = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/series"
+    macro.merge_series_table(spark, a, payloads)
+    macro.merge_series_table(spark, a, payloads)
+    macro.merge_series_table(spark, b, late)
+    macro.merge_series_table(spark, b, early)
+    ta, tb = read_keyed(spark, a), read_keyed(spark, b)
+    assert ta.count() == macro.merged_series(payloads).count()
+    assert ta.exceptAll(tb).isEmpty() and tb.exceptAll(ta).isEmpty()
