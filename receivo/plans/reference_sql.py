@@ -326,9 +326,9 @@ WINDOW w AS (PARTITION BY series_id ORDER BY obs_date ROWS BETWEEN 2 PRECEDING A
   CASE WHEN p.payer_id IS NULL THEN 1 ELSE 0 END AS no_history
 FROM reg r LEFT JOIN prof2 p USING (payer_id)""",
         "duplicate_groups": _with(_MARKS)
-        + """SELECT 'id' AS kind, slip_id, arg_min(payer_id, (payer_id IS NULL, payer_id, face_value IS NULL, face_value)) AS payer_id,
+        + """SELECT 'id' AS kind, slip_id, arg_min_null(payer_id, (payer_id IS NULL, payer_id, face_value IS NULL, face_value)) AS payer_id,
   NULL::VARCHAR AS issuer_id, NULL::DATE AS due_date,
-  arg_min(face_value, (payer_id IS NULL, payer_id, face_value IS NULL, face_value)) AS face_value, count(*) AS occurrences
+  arg_min_null(face_value, (payer_id IS NULL, payer_id, face_value IS NULL, face_value)) AS face_value, count(*) AS occurrences
 FROM s WHERE slip_id IS NOT NULL GROUP BY slip_id HAVING count(*) > 1
 UNION ALL
 SELECT 'content', NULL, payer_id, issuer_id, due_day, face_value, count(*) FROM s
@@ -650,8 +650,8 @@ SELECT check_name, CAST(n_rows AS BIGINT) AS n_rows FROM (UNPIVOT c ON COLUMNS(*
         "active_payers": """SELECT r.payer_id, count(s.payer_id) AS n_filtered_slips FROM (SELECT DISTINCT payer_id FROM payers) r
 LEFT JOIN slips s USING (payer_id) GROUP BY r.payer_id""",
         "top_duplicate_groups": _with(_MARKS)
-        + """, g AS (SELECT 'id' AS kind, slip_id, arg_min(payer_id, (payer_id IS NULL, payer_id, face_value IS NULL, face_value)) AS payer_id,
-  NULL::DATE AS due_date, arg_min(face_value, (payer_id IS NULL, payer_id, face_value IS NULL, face_value)) AS face_value,
+        + """, g AS (SELECT 'id' AS kind, slip_id, arg_min_null(payer_id, (payer_id IS NULL, payer_id, face_value IS NULL, face_value)) AS payer_id,
+  NULL::DATE AS due_date, arg_min_null(face_value, (payer_id IS NULL, payer_id, face_value IS NULL, face_value)) AS face_value,
   count(*) AS occurrences FROM s WHERE slip_id IS NOT NULL GROUP BY slip_id HAVING count(*) > 1
 UNION ALL
 SELECT 'content', NULL, payer_id, due_day, face_value, count(*) FROM s

@@ -1,6 +1,8 @@
-"""Each job with a reference SQL statement returns the same rows as DuckDB at sf0.01."""
+"""Each job with a reference SQL statement returns the same rows as DuckDB, on the
+sf0.01 tables and on the small tables with nulls, repeated rows and repeated keys."""
 
 import math
+import os
 
 import duckdb
 import pytest
@@ -21,17 +23,21 @@ def _rows(rows):
     return sorted((tuple(_norm(x) for x in r) for r in rows), key=lambda t: tuple((x is None, str(x)) for x in t))
 
 
-@pytest.fixture(scope="module")
-def duck(data_dir):
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_dir):
+    path = os.path.join(data_dir, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
     con = duckdb.connect()
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{data_dir}/sf0.01/{t}.parquet'")
-    return con
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{path}/{t}.parquet'")
+    return path, con
 
 
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
-def test_job_matches_reference_sql(spark, data_dir, duck, name):
-    df = getattr(jobs, name)(spark, f"{data_dir}/sf0.01")
+def test_job_matches_reference_sql(spark, folder, name):
+    path, duck = folder
+    df = getattr(jobs, name)(spark, path)
     got = df.collect()
     want = duck.execute(REFERENCE_SQL[name]).fetchall()
     assert df.columns == [d[0] for d in duck.description]
