@@ -21,9 +21,13 @@ def _col(c) -> Column:
 
 
 def iso_date(c) -> Column:
-    """The text as a date when it is a real calendar date written yyyy-MM-dd, else null."""
+    """The text as a date when it is a real calendar date written yyyy-MM-dd, else null.
+
+    The pattern pins the layout, so the plain date cast (no formatter) does the
+    calendar check: an impossible day such as 2023-02-30 becomes null.
+    """
     c = _col(c)
-    return F.when(c.rlike(_ISO_DATE), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(_ISO_DATE), c.try_cast("date"))
 
 
 def dmy_date(c) -> Column:

@@ -151,8 +151,7 @@ def payer_activity(slips: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFr
         F.avg("unpaid").alias("unpaid_rate"),
         F.avg("protested").alias("protest_rate"),
         F.avg("issuer_requested").alias("issuer_request_rate"),
-        # doc types are a small code list, so a set per payer stays small
-        F.size(F.collect_set("doc_type")).cast("bigint").alias("n_doc_types"),
+        F.count_distinct("doc_type").alias("n_doc_types"),
         F.sum("dup_id").cast("bigint").alias("n_dup_id"),
         F.sum("dup_content").cast("bigint").alias("n_dup_content"),
         F.sum("dup_any").cast("bigint").alias("n_dup_any"),
