@@ -47,6 +47,18 @@ def plain_decimal(c, decimal_comma: bool = False) -> Column:
     return F.when(t.rlike(_PLAIN_DECIMAL), t.try_cast("double"))
 
 
+def salted_when_null(c) -> Column:
+    """The key itself, or a unique value when it is null.
+
+    A null key never matches in an equi-join, but every null hashes to the same
+    shuffle partition; a per-row salt (prefixed with a character no id holds)
+    spreads such rows without changing which rows match.
+    """
+    c = _col(c)
+    salt = F.concat(F.lit("\u0000"), F.monotonically_increasing_id().cast("string"))
+    return F.when(c.isNotNull(), c).otherwise(salt)
+
+
 def clip01(c) -> Column:
     """Bound to 0..1, keeping null as null (least/greatest alone would turn it into a bound)."""
     c = _col(c)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from receivo.config import DEFAULT_CONFIG, RiskConfig
-from receivo.functions.columns import iso_date, round_half_even
+from receivo.functions.columns import iso_date, round_half_even, salted_when_null
 from receivo.operators.slips import with_slip_flags
 
 CONTENT_KEY = ("payer_id", "issuer_id", "face_value", "due_day")
@@ -42,13 +42,23 @@ def duplicate_marks(slips: DataFrame) -> DataFrame:
         .where(F.col("_n") > 1)
         .select(*CONTENT_KEY, F.lit(1).alias("_dup_content"))
     )
-    # equi-joins never match a null key, which is exactly the "null gives 0" rule
-    marked = s.join(repeated_ids, "slip_id", "left").join(repeated_content, list(CONTENT_KEY), "left")
+    # A row whose key has a null part cannot match ("null gives 0"); its join key is
+    # salted so that many such rows do not pile up in one shuffle partition.
+    complete = F.lit(True)
+    for k in CONTENT_KEY:
+        complete = complete & F.col(k).isNotNull()
+    keyed = s.withColumns(
+        {"_id_key": salted_when_null("slip_id"), "_payer_key": salted_when_null(F.when(complete, F.col("payer_id")))}
+    )
+    ids = repeated_ids.withColumnRenamed("slip_id", "_id_key")
+    content = repeated_content.withColumnRenamed("payer_id", "_payer_key")
+    content_key = ["_payer_key", "issuer_id", "face_value", "due_day"]
+    marked = keyed.join(ids, "_id_key", "left").join(content, content_key, "left")
     dup_id = F.coalesce(F.col("_dup_id"), F.lit(0))
     dup_content = F.coalesce(F.col("_dup_content"), F.lit(0))
     return marked.withColumns(
         {"dup_id": dup_id, "dup_content": dup_content, "dup_any": F.greatest(dup_id, dup_content)}
-    ).drop("_dup_id", "_dup_content")
+    ).drop("_dup_id", "_dup_content", "_id_key", "_payer_key")
 
 
 def duplicate_marks_view(slips: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from receivo.config import DEFAULT_CONFIG, RiskConfig
-from receivo.functions.columns import iso_date, round_half_even, verdict
+from receivo.functions.columns import iso_date, round_half_even, salted_when_null, verdict
 from receivo.operators.fraud import fraud_stats, payer_duplicate_profile
 from receivo.operators.ranking import top_ranked
 from receivo.operators.registry import registry
@@ -64,8 +64,10 @@ def known_payers(scored: DataFrame, candidates: DataFrame) -> DataFrame:
 
 def new_payer_slips(payers: DataFrame, candidates: DataFrame) -> DataFrame:
     """Portfolio rows whose payer is not in the registry (null payers included)."""
-    ids = registry(payers).select("payer_id")
-    return candidates.join(ids, "payer_id", "left_anti").select(*candidates.columns)
+    ids = registry(payers).select(F.col("payer_id").alias("_key"))
+    # a null payer matches nothing; salting it keeps many such rows off one partition
+    keyed = candidates.withColumn("_key", salted_when_null("payer_id"))
+    return keyed.join(ids, "_key", "left_anti").select(*candidates.columns)
 
 
 def payer_history_status(payers: DataFrame, slips: DataFrame, candidates: DataFrame) -> DataFrame:
