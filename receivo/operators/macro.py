@@ -31,7 +31,9 @@ NESTED_BODY = "array<struct<resultados:array<struct<series:array<struct<serie:ma
 
 def _landed(payloads: DataFrame, service: str) -> DataFrame:
     """Responses of one service; a response delivered twice counts once."""
-    return payloads.where(F.col("service") == service).dropDuplicates(["series_id", "fetched_at"])
+    from receivo.operators.registry import one_row_per
+
+    return one_row_per(payloads.where(F.col("service") == service), ["series_id", "fetched_at"])
 
 
 def series_decode(payloads: DataFrame) -> DataFrame:

@@ -11,9 +11,19 @@ from receivo.functions.quantiles import exact_percentile
 from receivo.operators.ranking import top_ranked
 
 
+def one_row_per(df: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per key where rows sharing a key are copies, so any of them will do.
+
+    A plain aggregation (partial, map-side) rather than a subset de-duplication,
+    which Spark 4.1 cannot plan under a later `exceptAll`.
+    """
+    others = [c for c in df.columns if c not in keys]
+    return df.groupBy(*keys).agg(*[F.any_value(c).alias(c) for c in others]).select(*df.columns)
+
+
 def registry(payers: DataFrame) -> DataFrame:
     """One row per payer_id; repeated registry rows are copies of each other."""
-    return payers.dropDuplicates(["payer_id"])
+    return one_row_per(payers, ["payer_id"])
 
 
 def payer_filter(
