@@ -96,6 +96,25 @@ UPLOAD_HEADER_MAP = (
 )
 
 
+# Column headers of the original tool's CSV files and the column each one fills;
+# a CSV may use these or the engine's own names.
+CSV_HEADER_MAP = (
+    ("id_cnpj", "payer_id"),
+    ("uf", "state"),
+    ("cd_cnae_prin", "industry_code"),
+    ("sacado_indice_liquidez_1m", "payer_liquidity_1m"),
+    ("score_materialidade_evolucao", "materiality_trend"),
+    ("score_quantidade_v2", "quantity_score"),
+    ("score_materialidade_v2", "materiality_score"),
+    ("share_vl_inad_pag_bol_6_a_15d", "late_6_15d_share"),
+    ("media_atraso_dias", "avg_delay_days"),
+    ("cedente_indice_liquidez_1m", "issuer_liquidity_1m"),
+    ("indicador_liquidez_quantitativo_3m", "liquidity_3m"),
+    ("cd_cnae_fmt", "industry_class"),
+    ("denominacao", "industry_name"),
+) + UPLOAD_HEADER_MAP
+
+
 @dataclass(frozen=True)
 class ScoreWeights:
     liquidity: float = 0.40

@@ -695,7 +695,7 @@ def full_assessment(spark, base_dir, cfg: RiskConfig = DEFAULT_CONFIG):
     scored = payers.scored_master(i.payers, i.slips, cfg)
     scored.write.mode("overwrite").parquet(f"{out}/payers")
     scored = spark.read.parquet(f"{out}/payers")
-    run = models.train_models(scored, cfg.models)
+    run = _run(spark, base_dir, cfg)
     models.model_rows(run).write.mode("overwrite").parquet(f"{out}/models")
     prob = models.ml_probability(run, scored)
     profiling.industry_profile(scored, i.industry_names, i.payers).write.mode("overwrite").parquet(f"{out}/industries")

@@ -662,3 +662,18 @@ SELECT CAST(row_number() OVER (ORDER BY occurrences DESC, kind NULLS LAST, slip_
 FROM g ORDER BY rank LIMIT 20""",
     }
 )
+
+REFERENCE_SQL["verdict_warnings"] = (
+    _with(*_ALL, _MACRO)
+    + """, v AS (SELECT """
+    + _VERDICT.format(m="m", ab="ab", fr="fr")
+    + """ AS verdict FROM (SELECT avg(score) AS m, 100e0 * avg(CASE WHEN rating IN ('A', 'B') THEN 1 ELSE 0 END) AS ab,
+    100e0 * avg(fraud_flag) AS fr FROM sp)),
+t AS (SELECT coalesce((SELECT CASE WHEN z <= -0.5 THEN 'recommended' WHEN z < 0.5 THEN 'regular' ELSE 'attention' END
+                       FROM zscore WHERE series_id = 'default_pj_total'), 'regular') AS macro_tag),
+pr AS (SELECT score, coalesce(round_even(materiality_trend / 10e0, 1), 0e0) AS probability FROM sp),
+d AS (SELECT 100e0 * avg(CASE WHEN (score >= 800 AND probability < 30) OR (score < 300 AND probability >= 70)
+                          THEN 1 ELSE 0 END) AS pct_divergent FROM pr)
+SELECT verdict, macro_tag, CASE WHEN macro_tag = 'attention' AND verdict = 'recommended' THEN 1 ELSE 0 END AS macro_warning,
+  pct_divergent, CASE WHEN pct_divergent > 5 THEN 1 ELSE 0 END AS divergence_warning FROM v, t, d"""
+)

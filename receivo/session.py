@@ -7,18 +7,33 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job of the engine expects; safe on a cluster and locally.
+# Adaptive execution picks broadcast joins from measured sizes, coalesces
+# small shuffle partitions toward the advisory size and splits skewed ones.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
+# Extra settings for very large inputs, applied only on request: many initial
+# shuffle partitions (adaptive execution merges the small ones), larger scan
+# splits, and the RocksDB state store so stream state lives on disk.
+LARGE_SCALE_CONF = {
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
 
-def configure(spark: SparkSession) -> SparkSession:
-    """Apply the recommended SQL settings to a running session."""
-    for k, v in RECOMMENDED_CONF.items():
+def configure(spark: SparkSession, large_scale: bool = False) -> SparkSession:
+    """Apply the recommended SQL settings to a running session (and, with
+    `large_scale`, the settings for very large inputs)."""
+    conf = dict(RECOMMENDED_CONF, **(LARGE_SCALE_CONF if large_scale else {}))
+    for k, v in conf.items():
         spark.conf.set(k, v)
     return spark
 

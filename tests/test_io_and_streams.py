@@ -116,3 +116,24 @@ def test_feed_ingest_and_totals_survive_restart(spark):
     got = {r.payer_id: (r.n_rows, r.face_total, r.n_defaulted) for r in feed.payer_totals_table(spark, f"{out}/totals").collect()}
     assert {k: v[:2] for k, v in got.items()} == {r.payer_id: (r.n, r.v) for r in want.collect()}
     assert sum(v[2] for v in got.values()) == 6
+
+
+def test_csv_tables_accept_original_headers(spark, data_dir):
+    from receivo.sources.tables import Inputs, read_csv_table
+
+    payers = Inputs(spark, f"{data_dir}/sf0.001").payers
+    original = {
+        "payer_id": "id_cnpj",
+        "state": "uf",
+        "industry_code": "cd_cnae_prin",
+        "payer_liquidity_1m": "sacado_indice_liquidez_1m",
+        "avg_delay_days": "media_atraso_dias",
+    }
+    out = os.path.join(_fresh(), "payers_csv")
+    # keep the trailing spaces some states carry
+    payers.select(*[F.col(c).alias(original.get(c, c)) for c in payers.columns]).write.option("header", True).option(
+        "ignoreTrailingWhiteSpace", False
+    ).option("ignoreLeadingWhiteSpace", False).csv(out)
+    back = read_csv_table(spark, out, "payers")
+    assert back.schema == payers.schema
+    assert back.exceptAll(payers).isEmpty() and payers.exceptAll(back).isEmpty()

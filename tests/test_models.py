@@ -64,3 +64,21 @@ def test_models_beat_chance_and_calibrate(spark, labelled):
     assert m[1] > m[0]
     imp = models.feature_importance(run).collect()
     assert len(imp) == 6 and all(r.importance >= 0 for r in imp)
+
+
+def test_full_assessment_small(spark, data_dir):
+    from receivo.config import RiskConfig
+    from receivo.plans import jobs
+    from receivo.sources.tables import Inputs
+
+    cfg = RiskConfig(models=ModelConfig(forest_trees=10, boosted_rounds=10, forest_max_depth=6))
+    base = f"{data_dir}/sf0.001"
+    out = jobs.full_assessment(spark, base, cfg)
+    i = Inputs(spark, base)
+    assert out.count() == i.payers.select("payer_id").distinct().count()
+    assert out.where((F.col("probability") < 0) | (F.col("probability") > 100)).isEmpty()
+    bad = out.where(
+        (F.col("divergence") == 1)
+        != (((F.col("score") >= 800) & (F.col("probability") < 30)) | ((F.col("score") < 300) & (F.col("probability") >= 70)))
+    )
+    assert bad.isEmpty()
