@@ -1,11 +1,12 @@
 """Issuer rings: payers connected through shared issuers.
 
 Connected components of the bipartite payer-issuer graph by alternating
-minimum-label propagation: each issuer takes the smallest label of its
-payers, each payer the smallest label of its issuers, until nothing changes.
-Every round is two joins and two partial aggregations on the distinct edge
-list; labels are checkpointed each round so lineage stays short and a lost
-executor only recomputes one round.
+minimum-label propagation with shortcutting: each issuer takes the smallest
+label of its payers, each payer the smallest label of its issuers and then
+the label of the payer its label names, until nothing changes. Every round
+is a few joins and partial aggregations on the distinct edge list; labels are
+checkpointed each round so lineage stays short and a lost executor only
+recomputes one round.
 """
 
 from __future__ import annotations
@@ -29,13 +30,15 @@ def issuer_payer_clusters(slips: DataFrame, max_rounds: int = 200) -> DataFrame:
     for _ in range(max_rounds):
         issuer_label = edges.join(labels, "payer_id").groupBy("issuer_id").agg(F.min("label").alias("label"))
         via_issuers = edges.join(issuer_label, "issuer_id").groupBy("payer_id").agg(F.min("label").alias("_new"))
+        hop = labels.join(via_issuers, "payer_id", "left").select(
+            "payer_id", F.least("label", F.coalesce("_new", "label")).alias("label"), F.col("label").alias("_old")
+        )
+        # shortcut: a payer also takes the label of the payer its label points to,
+        # so chains collapse in about log(diameter) rounds instead of diameter / 2
+        target = hop.select(F.encode("payer_id", "UTF-8").alias("label"), F.col("label").alias("_via"))
         nxt = (
-            labels.join(via_issuers, "payer_id", "left")
-            .select(
-                "payer_id",
-                F.least("label", F.coalesce("_new", "label")).alias("label"),
-                F.col("label").alias("_old"),
-            )
+            hop.join(target, "label", "left")
+            .select("payer_id", F.least("label", F.coalesce("_via", "label")).alias("label"), "_old")
             .checkpoint(eager=True)
         )
         changed = nxt.where(F.col("label") != F.col("_old")).limit(1).count()

@@ -123,3 +123,17 @@ def test_upload_parsing_matches_csv_module(spark, sf):
             text = row.get(c)
             plain = text is not None and text.strip().lstrip("-").replace(".", "", 1).isdigit() and not text.strip().endswith(".")
             assert getattr(g, c) == (float(text) if plain else None), (key, c, text)
+
+
+def test_clusters_on_a_long_chain(spark):
+    from receivo.sources.schemas import SLIPS
+
+    # a chain P00 - I00 - P01 - I01 - ... - P60, plus one isolated pair
+    rows = []
+    for k in range(60):
+        rows.append((f"S{k}a", f"P{k:02d}", f"I{k:02d}") + (None,) * 8)
+        rows.append((f"S{k}b", f"P{k + 1:02d}", f"I{k:02d}") + (None,) * 8)
+    rows.append(("Sx", "Q1", "J1") + (None,) * 8)
+    got = {r.payer_id: (r.cluster, r.n_payers, r.n_issuers) for r in graph.issuer_payer_clusters(spark.createDataFrame(rows, SLIPS)).collect()}
+    assert all(v == ("P00", 61, 60) for k, v in got.items() if k.startswith("P"))
+    assert got["Q1"] == ("Q1", 1, 1)
