@@ -60,7 +60,7 @@ def duplicate_marks(spark, base_dir):
     """Marks every slip row and writes the marked slip table."""
     marked = fraud.duplicate_marks_view(_in(spark, base_dir).slips)
     out = new_work_dir(spark, "marked_slips")
-    marked.write.mode("overwrite").parquet(out)
+    marked.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -184,8 +184,8 @@ def registry_validation(spark, base_dir):
     """Counts failing registry rows per check; writes the quarantine and the clean registry."""
     p = _in(spark, base_dir).payers
     out = new_work_dir(spark, "registry_validation")
-    validation.registry_quarantine(p).write.mode("overwrite").parquet(f"{out}/quarantine")
-    validation.clean_registry(p).write.mode("overwrite").parquet(f"{out}/clean")
+    validation.registry_quarantine(p).write.mode("errorifexists").parquet(f"{out}/quarantine")
+    validation.clean_registry(p).write.mode("errorifexists").parquet(f"{out}/clean")
     return validation.registry_validation(p)
 
 
@@ -193,7 +193,7 @@ def slip_validation(spark, base_dir):
     """Counts failing slip rows per check and writes them, with their checks, to a quarantine."""
     i = _in(spark, base_dir)
     out = new_work_dir(spark, "slip_validation")
-    validation.slip_quarantine(i.slips, i.payers).write.mode("overwrite").parquet(f"{out}/quarantine")
+    validation.slip_quarantine(i.slips, i.payers).write.mode("errorifexists").parquet(f"{out}/quarantine")
     return validation.slip_validation(i.slips, i.payers)
 
 
@@ -454,9 +454,9 @@ def portfolio_assessment(spark, base_dir, cfg: RiskConfig = DEFAULT_CONFIG):
     i = _in(spark, base_dir)
     scored = payers.scored_payers(i.payers, i.slips, cfg).checkpoint(eager=True)
     out = new_work_dir(spark, "portfolio")
-    portfolio.portfolio_coverage(scored, i.candidates).write.mode("overwrite").parquet(f"{out}/coverage")
-    portfolio.known_payers(scored, i.candidates).write.mode("overwrite").parquet(f"{out}/known_payers")
-    portfolio.new_payer_slips(i.payers, i.candidates).write.mode("overwrite").parquet(f"{out}/new_payer_slips")
+    portfolio.portfolio_coverage(scored, i.candidates).write.mode("errorifexists").parquet(f"{out}/coverage")
+    portfolio.known_payers(scored, i.candidates).write.mode("errorifexists").parquet(f"{out}/known_payers")
+    portfolio.new_payer_slips(i.payers, i.candidates).write.mode("errorifexists").parquet(f"{out}/new_payer_slips")
     return portfolio.portfolio_assessment(i.payers, i.slips, i.candidates, scored, cfg)
 
 
@@ -640,7 +640,7 @@ def macro_refresh(spark, base_dir):
     snapshot with its sources, and scores every sector against the thresholds."""
     series, folder = _merge_series(spark, base_dir)
     snapshot = macro.indicator_snapshot(macro.series_latest(series))
-    snapshot.write.mode("overwrite").parquet(f"{folder}-snapshot")
+    snapshot.write.mode("errorifexists").parquet(f"{folder}-snapshot")
     snap = spark.read.parquet(f"{folder}-snapshot")
     return macro.sector_macro_score(snap, macro.macro_thresholds(series))
 
@@ -653,10 +653,10 @@ def slip_upload_ingest(spark, base_dir):
     lines = _in(spark, base_dir).upload_lines
     accepted, rejected = uploads.parse_uploads(lines)
     out = new_work_dir(spark, "uploads")
-    accepted.write.mode("overwrite").parquet(f"{out}/slips")
-    rejected.write.mode("overwrite").parquet(f"{out}/quarantine")
+    accepted.write.mode("errorifexists").parquet(f"{out}/slips")
+    rejected.write.mode("errorifexists").parquet(f"{out}/quarantine")
     uploads.upload_summary(lines, spark.read.parquet(f"{out}/slips"), spark.read.parquet(f"{out}/quarantine")).write.mode(
-        "overwrite"
+        "errorifexists"
     ).parquet(f"{out}/summary")
     return spark.read.parquet(f"{out}/slips")
 
@@ -691,14 +691,14 @@ def full_assessment(spark, base_dir, cfg: RiskConfig = DEFAULT_CONFIG):
     Intermediate tables are written under one folder; the per-payer result is returned."""
     i = _in(spark, base_dir)
     out = new_work_dir(spark, "assessment")
-    fraud.duplicate_marks_view(i.slips).write.mode("overwrite").parquet(f"{out}/marked_slips")
+    fraud.duplicate_marks_view(i.slips).write.mode("errorifexists").parquet(f"{out}/marked_slips")
     scored = payers.scored_master(i.payers, i.slips, cfg)
-    scored.write.mode("overwrite").parquet(f"{out}/payers")
+    scored.write.mode("errorifexists").parquet(f"{out}/payers")
     scored = spark.read.parquet(f"{out}/payers")
     run = _run(spark, base_dir, cfg)
-    models.model_rows(run).write.mode("overwrite").parquet(f"{out}/models")
+    models.model_rows(run).write.mode("errorifexists").parquet(f"{out}/models")
     prob = models.ml_probability(run, scored)
-    profiling.industry_profile(scored, i.industry_names, i.payers).write.mode("overwrite").parquet(f"{out}/industries")
+    profiling.industry_profile(scored, i.industry_names, i.payers).write.mode("errorifexists").parquet(f"{out}/industries")
     result = scored.select(*payers.SCORED_COLUMNS).join(prob.select("payer_id", "probability", "ml_scored", "divergence"), "payer_id")
-    result.write.mode("overwrite").parquet(f"{out}/result")
+    result.write.mode("errorifexists").parquet(f"{out}/result")
     return spark.read.parquet(f"{out}/result")
