@@ -314,3 +314,41 @@ def portfolio_assessment(
             "review",
         )
     )
+
+
+def issuer_concentration(candidates: DataFrame) -> DataFrame:
+    """How much of the portfolio each issuer carries: slips, payers, face value, its
+    share of the total and the cumulative share of it and all larger issuers.
+
+    Issuers are ranked exactly (range-partitioned sort with partition offsets)
+    and the cumulative value is a bucketed running sum, so no step gathers all
+    issuers in one task.
+    """
+    from receivo.operators.metrics import running_totals_desc
+    from receivo.operators.ranking import ranked
+
+    per_issuer = (
+        candidates.where(F.col("issuer_id").isNotNull())
+        .groupBy("issuer_id")
+        .agg(
+            F.count(F.lit(1)).alias("n_slips"),
+            F.count_distinct("payer_id").alias("n_payers"),
+            F.coalesce(F.sum("face_value"), F.lit(0.0)).alias("value"),
+        )
+    )
+    r = ranked(per_issuer, [F.desc("value"), F.asc("issuer_id")])
+    cum = running_totals_desc(r.withColumn("_order", -F.col("rank")), "_order", ["value"])
+    total = per_issuer.agg(F.sum("value").alias("_total"))
+    return (
+        cum.crossJoin(F.broadcast(total))
+        .select(
+            "rank",
+            "issuer_id",
+            "n_slips",
+            "n_payers",
+            "value",
+            F.when(F.col("_total") != 0, F.col("value") / F.col("_total")).alias("share"),
+            F.when(F.col("_total") != 0, F.col("cum_value") / F.col("_total")).alias("cum_share"),
+        )
+        .orderBy("rank")
+    )

@@ -677,3 +677,12 @@ d AS (SELECT 100e0 * avg(CASE WHEN (score >= 800 AND probability < 30) OR (score
 SELECT verdict, macro_tag, CASE WHEN macro_tag = 'attention' AND verdict = 'recommended' THEN 1 ELSE 0 END AS macro_warning,
   pct_divergent, CASE WHEN pct_divergent > 5 THEN 1 ELSE 0 END AS divergence_warning FROM v, t, d"""
 )
+
+REFERENCE_SQL["issuer_concentration"] = """WITH per AS (SELECT issuer_id, count(*) AS n_slips, count(DISTINCT payer_id) AS n_payers,
+    coalesce(sum(face_value), 0e0) AS value FROM candidates WHERE issuer_id IS NOT NULL GROUP BY issuer_id),
+r AS (SELECT *, CAST(row_number() OVER (ORDER BY value DESC, issuer_id) AS INTEGER) AS rank FROM per)
+SELECT rank, issuer_id, n_slips, n_payers, value,
+  CASE WHEN (SELECT sum(value) FROM per) <> 0 THEN value / (SELECT sum(value) FROM per) END AS share,
+  CASE WHEN (SELECT sum(value) FROM per) <> 0
+       THEN sum(value) OVER (ORDER BY rank ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) / (SELECT sum(value) FROM per)
+  END AS cum_share FROM r"""
