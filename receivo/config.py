@@ -96,8 +96,8 @@ UPLOAD_HEADER_MAP = (
 )
 
 
-# Column headers of the original tool's CSV files and the column each one fills;
-# a CSV may use these or the engine's own names.
+# Portuguese column headers of registry and slip CSV exports and the column each
+# one fills; a CSV may use these or the engine's own names.
 CSV_HEADER_MAP = (
     ("id_cnpj", "payer_id"),
     ("uf", "state"),

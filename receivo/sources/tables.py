@@ -62,7 +62,7 @@ def read_macro_payloads(spark: SparkSession, path: str) -> DataFrame:
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A table from UTF-8, comma-separated CSV files with a header.
 
-    Headers may be the engine's column names or the original tool's; every
+    Headers may be the engine's column names or the Portuguese export headers; every
     field is read as text and typed with `try_cast`, so an unreadable value
     becomes null instead of failing the load, and ids and codes keep their
     leading zeros. A portfolio keyed by the company id is keyed by payer.

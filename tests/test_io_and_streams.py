@@ -118,11 +118,11 @@ def test_feed_ingest_and_totals_survive_restart(spark):
     assert sum(v[2] for v in got.values()) == 6
 
 
-def test_csv_tables_accept_original_headers(spark, data_dir):
+def test_csv_tables_accept_portuguese_headers(spark, data_dir):
     from receivo.sources.tables import Inputs, read_csv_table
 
     payers = Inputs(spark, f"{data_dir}/sf0.001").payers
-    original = {
+    portuguese = {
         "payer_id": "id_cnpj",
         "state": "uf",
         "industry_code": "cd_cnae_prin",
@@ -131,7 +131,7 @@ def test_csv_tables_accept_original_headers(spark, data_dir):
     }
     out = os.path.join(_fresh(), "payers_csv")
     # keep the trailing spaces some states carry
-    payers.select(*[F.col(c).alias(original.get(c, c)) for c in payers.columns]).write.option("header", True).option(
+    payers.select(*[F.col(c).alias(portuguese.get(c, c)) for c in payers.columns]).write.option("header", True).option(
         "ignoreTrailingWhiteSpace", False
     ).option("ignoreLeadingWhiteSpace", False).csv(out)
     back = read_csv_table(spark, out, "payers")
