@@ -686,3 +686,43 @@ SELECT rank, issuer_id, n_slips, n_payers, value,
   CASE WHEN (SELECT sum(value) FROM per) <> 0
        THEN sum(value) OVER (ORDER BY rank ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) / (SELECT sum(value) FROM per)
   END AS cum_share FROM r"""
+
+import re as _re
+
+# The duplicate-detection CTEs once more, over the portfolio slips of unregistered
+# payers and under prefixed names, so they can sit beside the slip-history ones.
+_NEW_SLIPS = """new_slips AS (SELECT c.*, NULL::VARCHAR AS paid_date, NULL::DOUBLE AS settled_value,
+  NULL::VARCHAR AS settlement_type, NULL::VARCHAR AS doc_type FROM candidates c
+  WHERE NOT EXISTS (SELECT 1 FROM payers p WHERE p.payer_id = c.payer_id))"""
+_NEW_FRAUD = _re.sub(
+    r"\b(s|rep_ids|rep_content|marked2|marked|flags|act|prof2|prof)\b",
+    lambda m: "n_" + m.group(1),
+    ",\n".join((_CANDIDATE_MARKS, _FLAGS, _ACTIVITY)),
+)
+_COVERAGE = """cpv AS (SELECT payer_id, coalesce(sum(face_value), 0e0) AS value FROM candidates GROUP BY payer_id),
+jh AS (SELECT cpv.*, h.payer_id IS NOT NULL AS hist FROM cpv
+       LEFT JOIN (SELECT payer_id FROM sp WHERE no_history = 0) h USING (payer_id)),
+cov AS (SELECT count(*) AS total_payers, count(*) FILTER (WHERE hist) AS with_history,
+          count(*) - count(*) FILTER (WHERE hist) AS without_history, coalesce(sum(value), 0e0) AS total_value,
+          coalesce(sum(value) FILTER (WHERE NOT hist), 0e0) AS value_without_history FROM jh),
+nf AS (SELECT coalesce(sum(fraud_flag), 0) AS new_suspects FROM n_prof2),
+review AS (SELECT without_history, CASE WHEN total_value <> 0 THEN value_without_history / total_value END AS value_share,
+             new_suspects FROM cov, nf),
+review2 AS (SELECT *, CASE WHEN without_history = 0 THEN NULL
+                           WHEN new_suspects = 0 AND value_share < 0.2 THEN 'advised' ELSE 'mandatory' END AS review
+            FROM review)"""
+
+REFERENCE_SQL["new_payer_verdict"] = (
+    _with(*_ALL, _NEW_SLIPS, _NEW_FRAUD, _COVERAGE) + "SELECT without_history, value_share, new_suspects, review FROM review2"
+)
+REFERENCE_SQL["portfolio_assessment"] = (
+    _with(*_ALL, _NEW_SLIPS, _NEW_FRAUD, _COVERAGE, _KNOWN)
+    + """, pv AS (SELECT """
+    + _VERDICT.format(m="m", ab="ab", fr="fr")
+    + """ AS verdict FROM (SELECT avg(score) AS m, 100e0 * avg(CASE WHEN rating IN ('A', 'B') THEN 1 ELSE 0 END) AS ab,
+    100e0 * avg(fraud_flag) AS fr FROM sp))
+SELECT c.total_payers, c.with_history, c.without_history, round_even(c.total_value, 2) AS total_value,
+  round_even(c.value_without_history, 2) AS value_without_history, (SELECT count(*) FROM known) AS known_payers,
+  (SELECT count(*) FROM new_slips) AS new_slips, r.new_suspects, pv.verdict, kvv.verdict AS known_verdict, r.review
+FROM cov c, review2 r, pv, kvv"""
+)
