@@ -163,31 +163,30 @@ def correlation_matrix(master_labelled: DataFrame, columns=CORRELATION_COLUMNS)
     null for fewer than two rows or a constant column. One aggregate pass."""
     cols = list(columns)
     x = master_labelled.select(*[F.col(c).cast("double").alias(c) for c in cols])
+    # r is symmetric: aggregate each unordered pair once and mirror it
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
     aggs = []
-    for a in cols:
-        for b in cols:
-            aggs += [
-                F.regr_count(a, b).alias(f"n|{a}|{b}"),
-                F.regr_sxy(a, b).alias(f"sxy|{a}|{b}"),
-                F.regr_sxx(a, b).alias(f"sbb|{a}|{b}"),
-                F.regr_syy(a, b).alias(f"saa|{a}|{b}"),
-            ]
-    row = x.agg(*aggs)
-    pairs = F.array(
-        *[
-            F.struct(
-                F.lit(a).alias("col_a"),
-                F.lit(b).alias("col_b"),
-                F.col(f"`n|{a}|{b}`").alias("n"),
-                F.col(f"`sxy|{a}|{b}`").alias("sxy"),
-                F.col(f"`saa|{a}|{b}`").alias("saa"),
-                F.col(f"`sbb|{a}|{b}`").alias("sbb"),
-            )
-            for a in cols
-            for b in cols
+    for a, b in pairs:
+        aggs += [
+            F.regr_count(a, b).alias(f"n|{a}|{b}"),
+            F.regr_sxy(a, b).alias(f"sxy|{a}|{b}"),
+            F.regr_sxx(a, b).alias(f"sbb|{a}|{b}"),
+            F.regr_syy(a, b).alias(f"saa|{a}|{b}"),
         ]
-    )
-    long = row.select(F.inline(pairs))
+    row = x.agg(*aggs)
+
+    def entry(a, b, first, second):
+        return F.struct(
+            F.lit(first).alias("col_a"),
+            F.lit(second).alias("col_b"),
+            F.col(f"`n|{a}|{b}`").alias("n"),
+            F.col(f"`sxy|{a}|{b}`").alias("sxy"),
+            F.col(f"`saa|{a}|{b}`").alias("saa"),
+            F.col(f"`sbb|{a}|{b}`").alias("sbb"),
+        )
+
+    entries = [entry(a, b, a, b) for a, b in pairs] + [entry(a, b, b, a) for a, b in pairs if a != b]
+    long = row.select(F.inline(F.array(*entries)))
     denom = F.sqrt(F.col("saa") * F.col("sbb"))
     r = F.when((F.col("n") >= 2) & (F.col("saa") > 0) & (F.col("sbb") > 0), F.col("sxy") / denom)
     return long.select("col_a", "col_b", F.col("n").cast("bigint").alias("n"), r.alias("r"))
