@@ -83,33 +83,40 @@ def _test_quota(sizes: DataFrame, share: float) -> DataFrame:
 # ---------------------------------------------------------------- preprocessing
 
 
-def fit_impute_scale(train: DataFrame, features=MODEL_FEATURES) -> DataFrame:
-    """One row of statistics fitted on training rows: median per feature, then mean
-    and population deviation of the imputed values."""
+@dataclass(frozen=True)
+class ScalingStats:
+    """Imputation and scaling fitted on training rows: a median, mean and population
+    deviation per feature. A few numbers per feature, kept on the driver like the
+    statistics of Spark ML's own imputer and scaler models."""
+
+    median: dict
+    mean: dict
+    sd: dict
+
+
+def fit_impute_scale(train: DataFrame, features=MODEL_FEATURES) -> ScalingStats:
+    """Median per feature, then mean and population deviation of the imputed values.
+    Two distributed aggregations; only their one-row results reach the driver."""
     long = train.select(*[F.col(c).cast("double").alias(c) for c in features]).unpivot([], list(features), "_f", "_v")
     q = exact_percentiles(long, "_v", [0.5], ["_f"]).select("_f", F.get("quantiles", 0).alias("_m"))
-    med = q.groupBy().pivot("_f", list(features)).agg(F.first("_m")).select(
-        *[F.col(c).alias(f"med_{c}") for c in features]
-    )
-    imputed = train.crossJoin(F.broadcast(med)).select(
-        *[F.coalesce(F.col(c), F.col(f"med_{c}")).alias(c) for c in features]
-    )
-    moments = imputed.agg(
+    median = {c: None for c in features}
+    median.update({r["_f"]: r["_m"] for r in q.collect()})
+    imputed = train.select(*[F.coalesce(F.col(c), F.lit(median[c])).alias(c) for c in features])
+    m = imputed.agg(
         *[F.avg(c).alias(f"mean_{c}") for c in features], *[F.stddev_pop(c).alias(f"sd_{c}") for c in features]
-    )
-    return med.crossJoin(moments)
+    ).first()
+    return ScalingStats(median, {c: m[f"mean_{c}"] for c in features}, {c: m[f"sd_{c}"] for c in features})
 
 
-def apply_impute_scale(df: DataFrame, stats: DataFrame, features=MODEL_FEATURES) -> DataFrame:
+def apply_impute_scale(df: DataFrame, stats: ScalingStats, features=MODEL_FEATURES) -> DataFrame:
     """Impute with the fitted medians, centre and scale (a zero deviation scales by 1)."""
-    j = df.crossJoin(F.broadcast(stats))
     scaled = {}
     for c in features:
-        sd = F.col(f"sd_{c}")
-        scaled[c] = (F.coalesce(F.col(c), F.col(f"med_{c}")) - F.col(f"mean_{c}")) / F.when(
-            (sd.isNull()) | (sd == 0), F.lit(1.0)
-        ).otherwise(sd)
-    return j.withColumns(scaled).drop(*stats.columns)
+        sd = stats.sd[c] if stats.sd[c] else 1.0
+        mean = stats.mean[c] if stats.mean[c] is not None else 0.0
+        filled = F.coalesce(F.col(c).cast("double"), F.lit(stats.median[c]).cast("double"))
+        scaled[c] = (filled - F.lit(mean)) / F.lit(sd)
+    return df.withColumns(scaled)
 
 
 def impute_and_scale(labelled_split: DataFrame, features=MODEL_FEATURES) -> DataFrame:
@@ -181,7 +188,7 @@ def _estimator(family: str, cfg: ModelConfig, n_train: int):
 class FittedModel:
     family: str
     model: object
-    stats: DataFrame
+    stats: ScalingStats
     features: tuple = MODEL_FEATURES
 
     def transform(self, df: DataFrame) -> DataFrame:
@@ -199,11 +206,12 @@ class FittedModel:
 def fit_family(train: DataFrame, family: str, cfg: ModelConfig = DEFAULT_CONFIG.models) -> FittedModel:
     """Impute, scale, weight and fit one family on the given training rows."""
     stats = fit_impute_scale(train)
-    weights = class_weights(train).where(F.col("model") == family).select("target", "weight")
-    x = apply_impute_scale(train, stats).join(F.broadcast(weights), "target")
-    x = VectorAssembler(inputCols=list(MODEL_FEATURES), outputCol="features").transform(x)
-    x = x.select("features", F.col("target").cast("double").alias("label"), "weight")
+    w = {r["target"]: r["weight"] for r in class_weights(train).where(F.col("model") == family).collect()}
     n_train = train.count()
+    weight = F.when(F.col("target") == 1, F.lit(w.get(1) or 1.0)).otherwise(F.lit(w.get(0) or 1.0))
+    x = apply_impute_scale(train, stats)
+    x = VectorAssembler(inputCols=list(MODEL_FEATURES), outputCol="features").transform(x)
+    x = x.select("features", F.col("target").cast("double").alias("label"), weight.alias("weight"))
     model = _estimator(family, cfg, n_train).fit(x)
     return FittedModel(family, model, stats)
 
