@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from receivo.functions.columns import defaulted, iso_date
+from receivo.operators.slips import typed_slips
 from receivo.sources.schemas import SLIPS
 from receivo.sources.sinks import merge_keyed, read_keyed
 
@@ -50,7 +51,7 @@ def slip_feed_ingest(stream: DataFrame, table_path: str, checkpoint_path: str) -
     records which input files were read, so a restart neither loses nor
     doubles rows.
     """
-    typed = _distinct_rows(stream).withColumns({c: iso_date(c) for c in ("issue_date", "due_date", "paid_date")})
+    typed = typed_slips(_distinct_rows(stream))
     q = (
         typed.writeStream.format("parquet")
         .option("path", table_path)
