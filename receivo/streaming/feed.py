@@ -27,8 +27,11 @@ def slip_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
     reader = spark.readStream.schema(SLIPS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if source.endswith(".parquet") and not source.endswith("/"):
-        folder, name = os.path.split(source)
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(source)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(path) and fs.getFileStatus(path).isFile():
+        folder, name = os.path.split(source.rstrip("/"))
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(source)
 
