@@ -2,6 +2,7 @@
 
 import csv
 import io
+import os
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,9 +12,12 @@ from receivo.sources import uploads
 from receivo.sources.tables import Inputs
 
 
-@pytest.fixture(scope="module")
-def sf(data_dir):
-    return f"{data_dir}/sf0.01"
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sf(request, data_dir):
+    path = f"{data_dir}/{request.param}"
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path
 
 
 def test_clusters_match_union_find(spark, sf):
