@@ -106,8 +106,8 @@ def box_stats(long: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
     ).withColumn("iqr", F.col("q3") - F.col("q1"))
     lo = F.col("q1") - 1.5 * F.col("iqr")
     hi = F.col("q3") + 1.5 * F.col("iqr")
-    # the quartile table has one row per key; values are joined to it, not the other way
-    fences = vals.join(F.broadcast(q), keys).groupBy(*keys).agg(
+    # one quartile row per key; adaptive execution broadcasts it when the keys are few
+    fences = vals.join(q, keys).groupBy(*keys).agg(
         F.min(F.when(F.col("value") >= lo, F.col("value"))).alias("lower_whisker"),
         F.max(F.when(F.col("value") <= hi, F.col("value"))).alias("upper_whisker"),
         F.count_if((F.col("value") < lo) | (F.col("value") > hi)).alias("n_outliers"),

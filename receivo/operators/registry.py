@@ -92,8 +92,8 @@ def industry_name_lookup(payers: DataFrame, names: DataFrame) -> DataFrame:
     """Name of each industry class used by payers, 'not identified' when the lookup
     lacks it, and a short form of at most 45 characters plus an ellipsis."""
     classes = industry_classify(payers).where(F.col("industry_class").isNotNull()).select("industry_class").distinct()
-    # the lookup has one row per class and a fixed, small size
-    named = classes.join(F.broadcast(names.select("industry_class", "industry_name")), "industry_class", "left")
+    # one row per class in the lookup; adaptive execution broadcasts it while it is small
+    named = classes.join(names.select("industry_class", "industry_name"), "industry_class", "left")
     name = F.coalesce(F.col("industry_name"), F.lit("not identified"))
     short = F.when(F.char_length(name) <= 45, name).otherwise(F.concat(F.substring(name, 1, 45), F.lit("…")))
     return named.select("industry_class", name.alias("industry_name"), short.alias("short_name"))
