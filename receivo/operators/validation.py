@@ -90,9 +90,9 @@ def _quarantine(flagged: DataFrame, checks, keep, repeats: DataFrame, repeat_che
     with its number of extra copies."""
     names = F.filter(F.array(*[F.when(F.col(c), F.lit(c)) for c in checks]), lambda x: x.isNotNull())
     per_row = (
-        flagged.select(*keep, names.alias("_checks"))
-        .where(F.size("_checks") > 0)
-        .select(*keep, F.explode("_checks").alias("check_name"), F.lit(1).cast("bigint").alias("n_rows"))
+        flagged.select(*keep, names.alias("_failed"))
+        .where(F.size("_failed") > 0)
+        .select(*keep, F.explode("_failed").alias("check_name"), F.lit(1).cast("bigint").alias("n_rows"))
     )
     copies = repeats.select(*keep, F.lit(repeat_check).alias("check_name"), F.col("n_rows").cast("bigint"))
     return per_row.unionByName(copies)

@@ -90,3 +90,17 @@ def test_score_rounds_half_to_even(spark):
     got = {r.payer_id: r.score for r in registry.credit_score(p).collect()}
     raw_e, raw_o = 1000 * (0.40 * 0.50125 + 0.08), 1000 * (0.40 * 0.50375 + 0.08)
     assert got == {"E": round(raw_e), "O": round(raw_o)}
+
+
+def test_quarantine_totals_equal_check_counts(spark, data_dir):
+    from receivo.operators import validation
+    from receivo.sources.tables import Inputs
+
+    i = Inputs(spark, f"{data_dir}/sf0.01")
+    for counts, quarantine in (
+        (validation.registry_validation(i.payers), validation.registry_quarantine(i.payers)),
+        (validation.slip_validation(i.slips, i.payers), validation.slip_quarantine(i.slips, i.payers)),
+    ):
+        want = {r.check_name: r.n_rows for r in counts.collect() if r.n_rows}
+        got = {r.check_name: r.n for r in quarantine.groupBy("check_name").agg(F.sum("n_rows").alias("n")).collect()}
+        assert got == want
