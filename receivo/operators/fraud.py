@@ -275,9 +275,8 @@ def top_duplicate_payers(slips: DataFrame, n: int = 15) -> DataFrame:
 def suspect_list(slips: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every suspect payer by duplicate share, ranked; no limit.
 
-    The rank comes from a global sort (range-partitioned, so it scales) and
-    `zipWithIndex`-free numbering: `row_number` within each sorted partition
-    plus the sizes of the earlier partitions.
+    The rank comes from a range-partitioned global sort: rows are numbered
+    inside each sorted partition and offset by the sizes of the earlier ones.
     """
     from receivo.operators.ranking import ranked
 
