@@ -8,6 +8,12 @@ values inside it are needed, which is a few times n / accuracy rows per
 group, however large the group. Groups no larger than `accuracy` take their
 whole range as the bracket. The result is the same linear interpolation at
 position p * (n - 1) that pandas, NumPy and SQL `quantile_cont` use.
+
+Why the bracket holds the wanted ranks k = floor(p (n - 1)) and k + 1: the
+sketch returns, for a fraction q, a value whose rank is within n / accuracy
+of q n. Asking for q = p - 3 / accuracy gives a rank at most p n - 2 n / accuracy,
+which is at most k once n > accuracy; q = p + 3 / accuracy symmetrically gives
+a rank at least k + 1. Smaller groups use their exact minimum and maximum.
 """
 
 from __future__ import annotations
