@@ -316,39 +316,50 @@ def portfolio_assessment(
     )
 
 
-def issuer_concentration(candidates: DataFrame) -> DataFrame:
-    """How much of the portfolio each issuer carries: slips, payers, face value, its
-    share of the total and the cumulative share of it and all larger issuers.
-
-    Issuers are ranked exactly (range-partitioned sort with partition offsets)
-    and the cumulative value is a bucketed running sum, so no step gathers all
-    issuers in one task.
+def concentration(candidates: DataFrame, key: str, other: str) -> DataFrame:
+    """How much of the portfolio each `key` value carries: slips, distinct `other`
+    values, face value, its share of the total and the cumulative share of it and
+    all larger ones.
+
+    Keys are ranked exactly (range-partitioned sort with partition offsets) and the
+    cumulative value is a bucketed running sum, so no step gathers all keys in one
+    task.
     """
     from receivo.operators.metrics import running_totals_desc
     from receivo.operators.ranking import ranked
 
-    per_issuer = (
-        candidates.where(F.col("issuer_id").isNotNull())
-        .groupBy("issuer_id")
+    per_key = (
+        candidates.where(F.col(key).isNotNull())
+        .groupBy(key)
         .agg(
             F.count(F.lit(1)).alias("n_slips"),
-            F.count_distinct("payer_id").alias("n_payers"),
+            F.count_distinct(other).alias(f"n_{other.replace('_id', '')}s"),
             F.coalesce(F.sum("face_value"), F.lit(0.0)).alias("value"),
         )
     )
-    r = ranked(per_issuer, [F.desc("value"), F.asc("issuer_id")])
+    r = ranked(per_key, [F.desc("value"), F.asc(key)])
     cum = running_totals_desc(r.withColumn("_order", -F.col("rank")), "_order", ["value"])
-    total = per_issuer.agg(F.sum("value").alias("_total"))
+    total = per_key.agg(F.sum("value").alias("_total"))
     return (
         cum.crossJoin(F.broadcast(total))
         .select(
             "rank",
-            "issuer_id",
+            key,
             "n_slips",
-            "n_payers",
+            f"n_{other.replace('_id', '')}s",
             "value",
             F.when(F.col("_total") != 0, F.col("value") / F.col("_total")).alias("share"),
             F.when(F.col("_total") != 0, F.col("cum_value") / F.col("_total")).alias("cum_share"),
         )
         .orderBy("rank")
     )
+
+
+def issuer_concentration(candidates: DataFrame) -> DataFrame:
+    """Each issuer's slips, payers, face value, share and cumulative share of the portfolio."""
+    return concentration(candidates, "issuer_id", "payer_id")
+
+
+def payer_concentration(candidates: DataFrame) -> DataFrame:
+    """Each payer's slips, issuers, face value, share and cumulative share of the portfolio."""
+    return concentration(candidates, "payer_id", "issuer_id")

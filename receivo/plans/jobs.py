@@ -453,6 +453,10 @@ def issuer_concentration(spark, base_dir):
     return portfolio.issuer_concentration(_in(spark, base_dir).candidates)
 
 
+def payer_concentration(spark, base_dir):
+    return portfolio.payer_concentration(_in(spark, base_dir).candidates)
+
+
 def portfolio_assessment(spark, base_dir, cfg: RiskConfig = DEFAULT_CONFIG):
     """The whole candidate-portfolio run; writes the coverage, known-payer and new-payer tables."""
     i = _in(spark, base_dir)

@@ -726,3 +726,12 @@ SELECT c.total_payers, c.with_history, c.without_history, round_even(c.total_val
   (SELECT count(*) FROM new_slips) AS new_slips, r.new_suspects, pv.verdict, kvv.verdict AS known_verdict, r.review
 FROM cov c, review2 r, pv, kvv"""
 )
+
+REFERENCE_SQL["payer_concentration"] = """WITH per AS (SELECT payer_id, count(*) AS n_slips, count(DISTINCT issuer_id) AS n_issuers,
+    coalesce(sum(face_value), 0e0) AS value FROM candidates WHERE payer_id IS NOT NULL GROUP BY payer_id),
+r AS (SELECT *, CAST(row_number() OVER (ORDER BY value DESC, payer_id) AS INTEGER) AS rank FROM per)
+SELECT rank, payer_id, n_slips, n_issuers, value,
+  CASE WHEN (SELECT sum(value) FROM per) <> 0 THEN value / (SELECT sum(value) FROM per) END AS share,
+  CASE WHEN (SELECT sum(value) FROM per) <> 0
+       THEN sum(value) OVER (ORDER BY rank ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) / (SELECT sum(value) FROM per)
+  END AS cum_share FROM r"""
