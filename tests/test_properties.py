@@ -42,3 +42,46 @@ def test_invariants(tables):
     stats = fraud.fraud_stats(s).first()
     assert stats.n_dup_any <= stats.n_dup_id + stats.n_dup_content
     assert stats.n_rows == s.count()
+
+
+def test_score_matches_plain_python(spark):
+    import random
+
+    import numpy as np
+
+    from receivo.sources.schemas import PAYERS
+
+    rnd = random.Random(17)
+
+    def maybe(x):
+        return None if rnd.random() < 0.15 else x
+
+    rows = []
+    for k in range(400):
+        rows.append(
+            (
+                f"P{k}", None, None,
+                maybe(rnd.uniform(-0.2, 1.3)), None,
+                maybe(rnd.uniform(-50, 1100)), maybe(rnd.uniform(-50, 1100)),
+                maybe(rnd.uniform(-0.1, 1.2)), maybe(rnd.expovariate(0.05) - 5), None, None,
+            )
+        )
+    delays = [r[8] for r in rows if r[8] is not None]
+    cap = max(1.0, float(np.percentile(delays, 99)))
+
+    def clip(x):
+        return min(max(x, 0.0), 1.0)
+
+    def score(r):
+        liq, qty, mat, late, delay = r[3], r[5], r[6], r[7], r[8]
+        raw = (
+            0.40 * clip(liq if liq is not None else 0.0)
+            + 0.25 * clip((mat if mat is not None else 0.0) / 1000.0)
+            + 0.15 * clip((qty if qty is not None else 0.0) / 1000.0)
+            + 0.12 * (1.0 - clip((delay if delay is not None else cap) / cap))
+            + 0.08 * (1.0 - clip(late if late is not None else 0.0))
+        )
+        return round(1000.0 * raw)
+
+    got = {r.payer_id: r.score for r in registry.credit_score(spark.createDataFrame(rows, PAYERS)).collect()}
+    assert got == {r[0]: score(r) for r in rows}
