@@ -59,6 +59,15 @@ def salted_when_null(c) -> Column:
     return F.when(c.isNotNull(), c).otherwise(salt)
 
 
+def money_sum(c) -> Column:
+    """Sum of an amount column that does not depend on row order or partitioning.
+
+    Each double is taken to 6 decimals (amounts carry 2) and summed as a
+    decimal, so the total is exact; it is returned as a double again.
+    """
+    return F.sum(_col(c).cast("decimal(38,6)")).cast("double")
+
+
 def clip01(c) -> Column:
     """Bound to 0..1, keeping null as null (least/greatest alone would turn it into a bound)."""
     c = _col(c)

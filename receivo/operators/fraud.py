@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from receivo.config import DEFAULT_CONFIG, RiskConfig
-from receivo.functions.columns import iso_date, round_half_even, salted_when_null
+from receivo.functions.columns import iso_date, money_sum, round_half_even, salted_when_null
 from receivo.operators.slips import with_slip_flags
 
 CONTENT_KEY = ("payer_id", "issuer_id", "face_value", "due_day")
@@ -153,8 +153,8 @@ def payer_activity(slips: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFr
     agg = marked.groupBy("payer_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count("slip_id").alias("n_slips"),
-        F.coalesce(F.sum("face_value"), F.lit(0.0)).alias("face_total"),
-        F.coalesce(F.sum("settled_value"), F.lit(0.0)).alias("settled_total"),
+        F.coalesce(money_sum("face_value"), F.lit(0.0)).alias("face_total"),
+        F.coalesce(money_sum("settled_value"), F.lit(0.0)).alias("settled_total"),
         F.avg("delay_days").alias("avg_delay"),
         F.max("delay_days").alias("max_delay"),
         F.avg("late").alias("late_rate"),
@@ -298,7 +298,7 @@ def issuer_risk_summary(slips: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> D
         F.count_distinct("payer_id").alias("n_payers"),
         F.sum("defaulted").cast("bigint").alias("n_defaulted"),
         F.sum("dup_any").cast("bigint").alias("n_duplicated"),
-        F.sum("face_value").alias("face_total"),
+        money_sum("face_value").alias("face_total"),
     )
     pairs = marked.where(F.col("payer_id").isNotNull()).select("issuer_id", "payer_id").distinct()
     suspect_counts = (

@@ -23,7 +23,7 @@ from receivo.config import (
     TOTAL_DEFAULT_SERIES,
     RiskConfig,
 )
-from receivo.functions.columns import dmy_date, industry_class, plain_decimal, round_half_even, sector
+from receivo.functions.columns import dmy_date, industry_class, money_sum, plain_decimal, round_half_even, sector
 
 FLAT_BODY = "array<struct<data:string,valor:string>>"
 NESTED_BODY = "array<struct<resultados:array<struct<series:array<struct<serie:map<string,string>>>>>>>"
@@ -318,12 +318,12 @@ def dominant_sector(payers: DataFrame, slips: DataFrame) -> DataFrame:
     per_payer = (
         slips.where(F.col("payer_id").isNotNull())
         .groupBy("payer_id")
-        .agg(F.sum("face_value").alias("value"))
+        .agg(money_sum("face_value").alias("value"))
     )
     sectors = registry(payers).select("payer_id", sector(industry_class("industry_code")).alias("sector"))
     j = per_payer.join(sectors, "payer_id", "left").withColumn("sector", F.coalesce("sector", F.lit("services")))
-    per_sector = j.groupBy("sector").agg(F.coalesce(F.sum("value"), F.lit(0.0)).alias("value"))
-    total = per_sector.agg(F.sum("value").alias("_total"))
+    per_sector = j.groupBy("sector").agg(F.coalesce(money_sum("value"), F.lit(0.0)).alias("value"))
+    total = per_sector.agg(money_sum("value").alias("_total"))
     top = per_sector.orderBy(F.desc("value"), F.asc("sector")).limit(1)
     return top.crossJoin(total).select(
         "sector",

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from receivo.config import DEFAULT_CONFIG, RiskConfig
-from receivo.functions.columns import iso_date, round_half_even, salted_when_null, verdict
+from receivo.functions.columns import iso_date, money_sum, round_half_even, salted_when_null, verdict
 from receivo.operators.fraud import fraud_stats, payer_duplicate_profile
 from receivo.operators.ranking import top_ranked
 from receivo.operators.registry import registry
@@ -35,7 +35,7 @@ def portfolio_intake(candidates: DataFrame) -> DataFrame:
     return candidates.agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("payer_id").alias("n_payers"),
-        F.coalesce(F.sum("face_value"), F.lit(0.0)).alias("total_value"),
+        F.coalesce(money_sum("face_value"), F.lit(0.0)).alias("total_value"),
     )
 
 
@@ -43,7 +43,7 @@ def _candidate_payers(candidates: DataFrame) -> DataFrame:
     """Per portfolio payer (null is one group): rows and summed face value."""
     return candidates.groupBy("payer_id").agg(
         F.count(F.lit(1)).alias("n_candidate_rows"),
-        F.coalesce(F.sum("face_value"), F.lit(0.0)).alias("value"),
+        F.coalesce(money_sum("face_value"), F.lit(0.0)).alias("value"),
     )
 
 
@@ -101,8 +101,8 @@ def _coverage_raw(scored: DataFrame, candidates: DataFrame) -> DataFrame:
         F.count_if(hist & F.col("rating").isin("A", "B")).alias("n_ab"),
         F.count_if(hist & (F.col("rating") == "C")).alias("n_c"),
         F.count_if(hist & F.col("rating").isin("D", "E")).alias("n_de"),
-        F.coalesce(F.sum("value"), F.lit(0.0)).alias("total_value"),
-        F.coalesce(F.sum(F.when(~hist, F.col("value"))), F.lit(0.0)).alias("value_without_history"),
+        F.coalesce(money_sum("value"), F.lit(0.0)).alias("total_value"),
+        F.coalesce(money_sum(F.when(~hist, F.col("value"))), F.lit(0.0)).alias("value_without_history"),
     ).withColumn("without_history", F.col("total_payers") - F.col("with_history"))
 
 
@@ -172,7 +172,7 @@ def known_payer_verdict(known: DataFrame, candidates: DataFrame, cfg: RiskConfig
     """The buy rule over the portfolio's known payers, unweighted, with their figures."""
     k = known.agg(
         F.count(F.lit(1)).alias("n_payers"),
-        F.coalesce(F.sum("exposure"), F.lit(0.0)).alias("exposure"),
+        F.coalesce(money_sum("exposure"), F.lit(0.0)).alias("exposure"),
         F.min("score").alias("min_score"),
         F.max("score").alias("max_score"),
         F.avg("score").alias("mean_score"),
@@ -181,7 +181,7 @@ def known_payer_verdict(known: DataFrame, candidates: DataFrame, cfg: RiskConfig
         F.count_if(F.col("fraud_flag") == 1).alias("n_suspects"),
         (100.0 * F.avg("fraud_flag")).alias("pct_fraud"),
     )
-    total = candidates.agg(F.coalesce(F.sum("face_value"), F.lit(0.0)).alias("_total"))
+    total = candidates.agg(F.coalesce(money_sum("face_value"), F.lit(0.0)).alias("_total"))
     none = F.col("n_payers") == 0
     return k.crossJoin(total).select(
         "n_payers",
@@ -236,7 +236,7 @@ def new_payer_profile(payers: DataFrame, candidates: DataFrame) -> DataFrame:
     issue, due = iso_date("issue_date"), iso_date("due_date")
     return s.agg(
         F.count(F.lit(1)).alias("n_slips"),
-        F.coalesce(F.sum("face_value"), F.lit(0.0)).alias("total_value"),
+        F.coalesce(money_sum("face_value"), F.lit(0.0)).alias("total_value"),
         F.avg("face_value").alias("mean_value"),
         F.count_distinct("issuer_id").alias("n_issuers"),
         F.count_distinct("payer_id").alias("n_payers"),
@@ -258,7 +258,7 @@ def exposure_by_rating(known: DataFrame) -> DataFrame:
     """Known payers and their exposure per rating present, A to E."""
     return (
         known.groupBy("rating")
-        .agg(F.count(F.lit(1)).alias("n_payers"), F.sum("exposure").alias("exposure"))
+        .agg(F.count(F.lit(1)).alias("n_payers"), money_sum("exposure").alias("exposure"))
         .orderBy("rating")
     )
 
@@ -334,12 +334,12 @@ def concentration(candidates: DataFrame, key: str, other: str) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("n_slips"),
             F.count_distinct(other).alias(f"n_{other.replace('_id', '')}s"),
-            F.coalesce(F.sum("face_value"), F.lit(0.0)).alias("value"),
+            F.coalesce(money_sum("face_value"), F.lit(0.0)).alias("value"),
         )
     )
     r = ranked(per_key, [F.desc("value"), F.asc(key)])
     cum = running_totals_desc(r.withColumn("_order", -F.col("rank")), "_order", ["value"])
-    total = per_key.agg(F.sum("value").alias("_total"))
+    total = per_key.agg(money_sum("value").alias("_total"))
     return (
         cum.crossJoin(F.broadcast(total))
         .select(

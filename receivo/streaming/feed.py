@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from receivo.functions.columns import defaulted, iso_date
+from receivo.functions.columns import defaulted, iso_date, money_sum
 from receivo.operators.slips import typed_slips
 from receivo.sources.schemas import SLIPS
 from receivo.sources.sinks import merge_keyed, read_keyed
@@ -86,7 +86,7 @@ def streaming_payer_totals(
     rows = _distinct_rows(stream).where(F.col("payer_id").isNotNull())
     totals = rows.groupBy("payer_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.sum("face_value").alias("face_total"),
+        money_sum("face_value").alias("face_total"),
         F.sum(defaulted("settled_value", "settlement_type")).cast("bigint").alias("n_defaulted"),
         F.min("received_at").alias("first_received"),
         F.max("received_at").alias("last_received"),
