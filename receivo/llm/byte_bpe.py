@@ -25,11 +25,6 @@ def piece_starts(chunk: str) -> list[int]:
     return [m.start() for m in _PIECE.finditer(chunk)]
 
 
-def split_pieces(word: str) -> list[str]:
-    """The pieces of a word, or the whole word where it may hold a special token or a character new to some library."""
-    return [word] if not word or "<|" in word or max(word) >= "\u0500" else _PIECE.findall(word)
-
-
 def encode_text(text: str, encoding) -> np.ndarray:
     """Token ids of one text, special strings taken as ordinary text."""
     if len(text) <= _LIBRARY_CHARS:

@@ -9,7 +9,9 @@ bitmap, so any token is found by one look-up per level, without decoding others.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -17,17 +19,18 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from receivo.llm.byte_bpe import split_pieces
 from receivo.llm.common import bounded_batches
 from receivo.llm.tokenizer_files import json_tokenizer, send_file
 
 RANK_BYTES = 64
 SEGMENT_TOKENS = 1 << 20
 END_ID = 0
-# Words and pieces a worker remembers, and the longest of them; together they bound its memory.
-CACHED = 500_000
+# Words that are encoded as one text.
+RUN_WORDS = 500
+# Words a worker remembers, and the longest of them; together they bound its memory.
+CACHED_WORDS = 600_000
 CACHED_CHARS = 64
-_CACHE: dict[str, tuple[dict, dict]] = {}
+_CACHE: dict[str, dict[str, bytes]] = {}
 # White space before a space: there a space does not begin a word.
 _WIDE_SPACE = re.compile(r"\s ")
 _WORD_END = re.compile(r"(?<=\S)(?= )")
@@ -78,30 +81,34 @@ def unpack(levels: list[bytes], more: list[bytes]) -> np.ndarray:
     return ids
 
 
-def _remember(cache: dict, needed: set, encode) -> None:
-    """Make sure that the cache holds all that is needed."""
-    new = needed - cache.keys()
-    if len(cache) + len(new) > CACHED:
-        cache.clear()
-        new = needed
-    new = list(new)
-    cache.update(zip(new, encode(new)))
+def _library(tokenizer, parts: list[str]) -> list[bytes]:
+    return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+
 
+def encode_words(words: list[str], tokenizer) -> list[bytes]:
+    """Ids of a space and each word.
 
-def encode_texts(texts: list[str | None], tokenizer, words: dict[str, bytes], pieces: dict[str, bytes]) -> list[bytes]:
+    Words go to the tokenizer many at a time, with a tab between them: a tab
+    before a space is a token of its own, so the ids can be told apart.
+    """
+    tab = tokenizer.encode("\t", add_special_tokens=False).ids
+    plain, rest = [], []
+    for w in words:
+        (plain if w and "\t" not in w and w == w.strip() else rest).append(w)
+    runs = [plain[k : k + RUN_WORDS] for k in range(0, len(plain), RUN_WORDS)]
+    found = dict(zip(rest, _library(tokenizer, [" " + w for w in rest])))
+    for run, ids in zip(runs, _library(tokenizer, [" " + "\t ".join(run) for run in runs])):
+        ends = (4 * np.flatnonzero(np.frombuffer(ids, np.uint32) == tab[0])).tolist()
+        found.update(zip(run, (ids[a:b] for a, b in zip([0, *(e + 4 for e in ends)], [*ends, len(ids)]))))
+    return [found[w] for w in words]
+
+
+def encode_texts(texts: list[str | None], tokenizer, cache: dict[str, bytes]) -> list[bytes]:
     """Ids of each text as little-endian unsigned 32-bit integers, from remembered words.
 
     No token reaches from a word over the space behind it, so a text is cut
-    there; `words` has the ids of a space and what follows it. A new word is put
-    together from `pieces`, which the tokenizer encodes.
+    there; `cache` has the ids of a space and what follows it.
     """
-    library = lambda parts: [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
-
-    def encoded(parts: list[str]) -> list[bytes]:
-        split = [split_pieces(p) for p in parts]
-        _remember(pieces, set().union(*split), library)
-        return [b"".join(map(pieces.__getitem__, s)) for s in split]
-
     cut = []
     for text in texts:
         if text and _WIDE_SPACE.search(text):
@@ -109,12 +116,18 @@ def encode_texts(texts: list[str | None], tokenizer, words: dict[str, bytes], pi
             cut.append([head, *(w[1:] for w in rest)])
         else:
             cut.append((text or "").split(" "))
-    heads = encoded([c[0] for c in cut])
-    _remember(words, {w for c in cut for w in c[1:]}, lambda new: encoded([" " + w for w in new]))
-    out = [head + b"".join([words[w] for w in c[1:]]) for head, c in zip(heads, cut)]
-    for cache in (words, pieces):
-        for long in [w for w in {w for c in cut for w in c if len(w) > CACHED_CHARS} if w in cache]:
-            del cache[long]
+    heads = _library(tokenizer, [c[0] for c in cut])
+    needed = set().union(*(c[1:] for c in cut))
+    new = needed - cache.keys()
+    if len(cache) + len(new) > CACHED_WORDS:
+        cache.clear()
+        new = needed
+    new = list(new)
+    cache.update(zip(new, encode_words(new, tokenizer)))
+    out = [head + b"".join(map(cache.__getitem__, islice(c, 1, None))) for head, c in zip(heads, cut)]
+    for word in new:
+        if len(word) > CACHED_CHARS:
+            del cache[word]
     return out
 
 
@@ -130,7 +143,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, id_col: str
     end = np.array([END_ID], "<u4").tobytes()
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, pieces = _CACHE.setdefault(source.value[0], ({}, {}))
+        cache = _CACHE.setdefault(source.value[0], {})
         part, first, held, ids, sizes, parts = TaskContext.get().partitionId(), 0, 0, [], [], []
 
         def segment():
@@ -139,7 +152,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, id_col: str
             return pa.RecordBatch.from_pylist([row], schema)
 
         for batch in batches:
-            for i, encoded in zip(batch["id"].to_pylist(), encode_texts(batch["text"].to_pylist(), json_tokenizer(source), words, pieces)):
+            for i, encoded in zip(batch["id"].to_pylist(), encode_texts(batch["text"].to_pylist(), json_tokenizer(source), cache)):
                 ids.append(i)
                 sizes.append(len(encoded) // 4 + 1)
                 parts += [encoded, end]
