@@ -210,6 +210,6 @@ def tokens_at(spark: SparkSession, folder: str, positions: list[int]) -> DataFra
     def look_up(i: pa.Array, levels: pa.Array, more: pa.Array, ranks: pa.Array) -> pa.Array:
         return pa.array([token_at(*code, k) for k, *code in zip(*(x.to_pylist() for x in (i, levels, more, ranks)))], pa.int32())
 
-    wanted = F.filter(F.lit(positions), lambda p: (p >= F.col("first")) & (p < F.col("first") + F.col("n_tokens")))
-    found = read_segments(bounded_batches(spark), folder).select("*", F.explode(wanted).cast("long").alias("position"))
+    wanted = F.filter(F.lit(positions).cast("array<bigint>"), lambda p: (p >= F.col("first")) & (p < F.col("first") + F.col("n_tokens")))
+    found = read_segments(bounded_batches(spark), folder).select("*", F.explode(wanted).alias("position"))
     return found.select("position", look_up(F.col("position") - F.col("first"), "levels", "more", "ranks").alias("token_id"))
