@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from receivo.config import CANCELLATION_TYPES, DEFAULT_SECTOR, RATING_CUTS, SECTOR_RANGES
 
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_DMY_DATE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
-_PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_DMY_DATE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
+_PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def _col(c) -> Column:
@@ -41,7 +41,7 @@ def plain_decimal(c, decimal_comma: bool = False) -> Column:
 
     With `decimal_comma`, a comma is read as the decimal point first.
     """
-    t = F.trim(_col(c))
+    t = F.trim(_col(c), F.lit(" \t\r\n"))
     if decimal_comma:
         t = F.replace(t, F.lit(","), F.lit("."))
     return F.when(t.rlike(_PLAIN_DECIMAL), t.try_cast("double"))
@@ -63,9 +63,13 @@ def money_sum(c) -> Column:
     """Sum of an amount column that does not depend on row order or partitioning.
 
     Each double is taken to 6 decimals (amounts carry 2) and summed as a
-    decimal, so the total is exact; it is returned as a double again.
+    decimal, so the total is exact; it is returned as a double again. What a
+    decimal of 6 places leaves out of an amount, all of it if the amount is too
+    large, is summed beside it as doubles.
     """
-    return F.sum(_col(c).cast("decimal(38,6)")).cast("double")
+    exact = _col(c).try_cast("decimal(28,6)")
+    rest = F.sum(_col(c) - F.coalesce(exact.cast("double"), F.lit(0.0)))
+    return F.coalesce(F.sum(exact).cast("double"), F.lit(0.0)) + rest
 
 
 def clip01(c) -> Column:
@@ -110,15 +114,15 @@ def defaulted(settled_value, settlement_type) -> Column:
 
 def normalised_industry_code(code) -> Column:
     """Raw code without a trailing '.0', with a lost leading zero restored on 6-digit codes."""
-    c = F.regexp_replace(_col(code), r"\.0$", "")
-    return F.when(c.rlike(r"^[0-9]{6}$"), F.concat(F.lit("0"), c)).otherwise(c)
+    c = F.regexp_replace(_col(code), r"\.0\z", "")
+    return F.when(c.rlike(r"^[0-9]{6}\z"), F.concat(F.lit("0"), c)).otherwise(c)
 
 
 def industry_class(code) -> Column:
     """Formatted class NN.NN-N from a 7-digit industry code; null otherwise."""
     c = normalised_industry_code(code)
     return F.when(
-        c.rlike(r"^[0-9]{7}$"),
+        c.rlike(r"^[0-9]{7}\z"),
         F.concat(F.substring(c, 1, 2), F.lit("."), F.substring(c, 3, 2), F.lit("-"), F.substring(c, 5, 1)),
     )
 

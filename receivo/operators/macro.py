@@ -36,11 +36,18 @@ def _landed(payloads: DataFrame, service: str) -> DataFrame:
     return one_row_per(payloads.where(F.col("service") == service), ["series_id", "fetched_at"])
 
 
+def _json_array(body: str):
+    """The text if it is one whole JSON array of objects, else null."""
+    c = F.col(body)
+    closed = c.rlike(r"^\s*\[") & c.rlike(r"\]\s*\z")
+    objects = F.forall(F.from_json(c, "array<string>"), lambda x: F.coalesce(x.startswith("{"), F.lit(False)))
+    return F.when(closed & objects, c)
+
+
 def series_decode(payloads: DataFrame) -> DataFrame:
     """Dated points of flat rate responses; a bad point is dropped alone."""
     r = _landed(payloads, "rates")
-    is_array = F.ltrim(F.col("body")).startswith("[")
-    parsed = r.select("series_id", "fetched_at", F.when(is_array, F.from_json("body", FLAT_BODY)).alias("arr"))
+    parsed = r.select("series_id", "fetched_at", F.from_json(_json_array("body"), FLAT_BODY).alias("arr"))
     points = parsed.select("series_id", "fetched_at", F.posexplode("arr").alias("pos", "el"))
     return points.select(
         "series_id",
@@ -54,7 +61,7 @@ def series_decode(payloads: DataFrame) -> DataFrame:
 def nested_series_decode(payloads: DataFrame) -> DataFrame:
     """Period-value points of nested statistics responses (first result, first series)."""
     s = _landed(payloads, "stats")
-    parsed = F.from_json("body", NESTED_BODY)
+    parsed = F.from_json(_json_array("body"), NESTED_BODY)
     first = F.try_element_at(parsed, F.lit(1))
     res = F.try_element_at(first.getField("resultados"), F.lit(1))
     ser = F.try_element_at(res.getField("series"), F.lit(1))

@@ -259,11 +259,11 @@ def training_table(labelled: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG.models
     read one stable copy instead of recomputing the slip aggregation."""
     split = stratified_split(labelled, cfg)
     data = labelled.select("payer_id", *MODEL_FEATURES).join(split, "payer_id").checkpoint(eager=True)
-    # learners run one task per partition per iteration: size partitions by rows,
-    # so small registries do not pay for many near-empty tasks on every round
-    n = data.count()
-    parts = max(1, min(data.rdd.getNumPartitions(), math.ceil(n / cfg.rows_per_partition)))
-    return data.repartition(parts, "payer_id").checkpoint(eager=True)
+    # learners run one task per partition per iteration, and forests draw rows by
+    # partition: the rows alone decide the partitions and their order, so a seed
+    # gives the same model on any cluster
+    parts = max(1, math.ceil(data.count() / cfg.rows_per_partition))
+    return data.repartition(parts, "payer_id").sortWithinPartitions("payer_id").checkpoint(eager=True)
 
 
 def _fit_and_score(data: DataFrame, family: str, fold, cfg: ModelConfig):
@@ -310,18 +310,19 @@ def _pick_best(run: ModelRun) -> str:
 
 def platt_fit(run: ModelRun):
     """Platt's sigmoid on the best model's hold-out outputs, with his smoothed targets.
-    Returns (slope, intercept), or None when the fit fails (the raw model is kept)."""
-    try:
-        fitted = run.results[run.best].fitted
-        pred = fitted.transform(run.data.where(F.col("split") == "test"))
-        counts = pred.agg(F.count_if(F.col("target") == 1).alias("P"), F.count_if(F.col("target") == 0).alias("N"))
-        soft = F.when(F.col("target") == 1, (F.col("P") + 1.0) / (F.col("P") + 2.0)).otherwise(1.0 / (F.col("N") + 2.0))
-        x = pred.crossJoin(counts).select(F.col("raw").cast("double").alias("raw"), soft.alias("label"))
-        x = VectorAssembler(inputCols=["raw"], outputCol="features").transform(x)
-        glm = GeneralizedLinearRegression(family="binomial", link="logit", maxIter=100, regParam=0.0).fit(x)
-        return float(glm.coefficients[0]), float(glm.intercept)
-    except Exception:
+    Returns (slope, intercept), or None when the hold-out cannot determine them: one
+    label only, or one output for all (the raw model is kept)."""
+    fitted = run.results[run.best].fitted
+    pred = fitted.transform(run.data.where(F.col("split") == "test"))
+    good = F.col("target") == 1
+    seen = pred.agg(F.count_if(good).alias("P"), F.count_if(~good).alias("N"), F.min("raw").alias("low"), F.max("raw").alias("high")).first()
+    if not seen.P or not seen.N or seen.low == seen.high:
         return None
+    soft = F.when(good, (seen.P + 1.0) / (seen.P + 2.0)).otherwise(1.0 / (seen.N + 2.0))
+    x = pred.select(F.col("raw").cast("double").alias("raw"), soft.alias("label"))
+    x = VectorAssembler(inputCols=["raw"], outputCol="features").transform(x)
+    glm = GeneralizedLinearRegression(family="binomial", link="logit", maxIter=100, regParam=0.0).fit(x)
+    return float(glm.coefficients[0]), float(glm.intercept)
 
 
 # ---------------------------------------------------------------- reports

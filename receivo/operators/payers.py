@@ -135,7 +135,7 @@ def payer_ranking(
     """Top `n` scored payers under optional filters, without rescoring."""
     out = scored
     if pattern is not None:
-        out = out.where(F.lower("payer_id").rlike(pattern.strip().lower()))
+        out = out.where(F.col("payer_id").rlike("(?i)" + pattern.strip()))
     if states is not None:
         out = out.where(F.col("state").isin(list(states)))
     if industries is not None:

@@ -339,7 +339,7 @@ def concentration(candidates: DataFrame, key: str, other: str) -> DataFrame:
     )
     r = ranked(per_key, [F.desc("value"), F.asc(key)])
     cum = running_totals_desc(r.withColumn("_order", -F.col("rank")), "_order", ["value"])
-    total = per_key.agg(money_sum("value").alias("_total"))
+    total = candidates.agg(money_sum("face_value").alias("_total"))
     return (
         cum.crossJoin(F.broadcast(total))
         .select(

@@ -67,8 +67,8 @@ def registry_checks(payers: DataFrame) -> DataFrame:
         missing = missing | F.col(c).isNull()
     return payers.withColumns(
         {
-            "state_malformed": F.coalesce(~F.col("state").rlike(r"^[A-Z]{2}$"), F.lit(False)),
-            "code_malformed": F.coalesce(~F.col("industry_code").rlike(r"^[0-9]{7}$"), F.lit(False)),
+            "state_malformed": F.coalesce(~F.col("state").rlike(r"^[A-Z]{2}\z"), F.lit(False)),
+            "code_malformed": F.coalesce(~F.col("industry_code").rlike(r"^[0-9]{7}\z"), F.lit(False)),
             "liquidity_out_of_range": _outside(
                 ["payer_liquidity_1m", "late_6_15d_share", "issuer_liquidity_1m", "liquidity_3m"], 0.0, 1.0
             ),

@@ -7,12 +7,15 @@ under a fresh folder in the shared folder named by `spark.checkpoint.dir`.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from receivo.config import DEFAULT_CONFIG, MODEL_FEATURES, RiskConfig
 from receivo.operators import fraud, graph, macro, metrics, models, payers, portfolio, profiling, registry, slips
-from receivo.operators import validation
+from receivo.operators import screening, validation
+from receivo.functions.quantiles import exact_percentiles
 from receivo.session import new_work_dir
 from receivo.sources import sinks, uploads
 from receivo.sources.tables import Inputs, table_path
@@ -170,11 +173,12 @@ def payer_ranking(spark, base_dir, **filters):
     return payers.payer_ranking(_scored(spark, base_dir), **filters)
 
 
-def payer_score_upsert(spark, base_dir):
-    """Merges the scored payers into a keyed score table twice; the second merge is a no-op."""
+def payer_score_upsert(spark, base_dir, folder=None):
+    """Merges the scored payers into the keyed score table in `folder` (a new one by default)
+    twice; the second merge is a no-op."""
     cols = ["payer_id", "score", "rating", "target", "fraud_flag"]
     fresh = _scored(spark, base_dir).select(*cols).checkpoint(eager=True)
-    out = new_work_dir(spark, "payer_scores")
+    out = folder or new_work_dir(spark, "payer_scores")
     sinks.merge_keyed(spark, out, fresh, ["payer_id"])
     sinks.merge_keyed(spark, out, fresh, ["payer_id"])
     return sinks.read_keyed(spark, out)
@@ -353,7 +357,10 @@ _RUNS: dict = {}
 
 
 def _run(spark, base_dir, cfg: RiskConfig = DEFAULT_CONFIG):
-    key = (id(spark), base_dir, cfg)
+    labelled = _labelled(spark, base_dir).select("payer_id", "target", *MODEL_FEATURES)
+    # the rows themselves are part of the key, so changed inputs are trained on anew
+    stamp = labelled.agg(F.count("*"), F.sum(F.xxhash64(*labelled.columns).cast("decimal(38,0)"))).first()
+    key = (id(spark), tuple(stamp), cfg)
     run = _RUNS.get(key)
     if run is None:
         run = models.train_models(_labelled(spark, base_dir), cfg.models)
@@ -583,15 +590,15 @@ def nested_series_decode(spark, base_dir):
     return macro.nested_series_decode(_payloads(spark, base_dir))
 
 
-def _merge_series(spark, base_dir) -> tuple[DataFrame, str]:
-    """Upsert every decoded point into a keyed series table; returns it and its folder."""
-    out = new_work_dir(spark, "macro_series")
+def _merge_series(spark, base_dir, folder=None) -> tuple[DataFrame, str]:
+    """Upsert every decoded point into the keyed series table in `folder`; returns it and its folder."""
+    out = folder or new_work_dir(spark, "macro_series")
     macro.merge_series_table(spark, out, _payloads(spark, base_dir))
     return sinks.read_keyed(spark, out), out
 
 
-def macro_series_merge(spark, base_dir):
-    series, _ = _merge_series(spark, base_dir)
+def macro_series_merge(spark, base_dir, folder=None):
+    series, _ = _merge_series(spark, base_dir, folder)
     return series.select("series_id", "period", "obs_date", "value", "fetched_at")
 
 
@@ -643,13 +650,14 @@ def dominant_sector(spark, base_dir):
     return macro.dominant_sector(i.payers, i.slips)
 
 
-def macro_refresh(spark, base_dir):
+def macro_refresh(spark, base_dir, folder=None):
     """Lands responses into the merged series table (rerun-safe), writes the indicator
     snapshot with its sources, and scores every sector against the thresholds."""
-    series, folder = _merge_series(spark, base_dir)
+    series, _ = _merge_series(spark, base_dir, folder)
     snapshot = macro.indicator_snapshot(macro.series_latest(series))
-    snapshot.write.mode("errorifexists").parquet(f"{folder}-snapshot")
-    snap = spark.read.parquet(f"{folder}-snapshot")
+    out = new_work_dir(spark, "indicator_snapshot")
+    snapshot.write.mode("errorifexists").parquet(out)
+    snap = spark.read.parquet(out)
     return macro.sector_macro_score(snap, macro.macro_thresholds(series))
 
 
@@ -669,22 +677,25 @@ def slip_upload_ingest(spark, base_dir):
     return spark.read.parquet(f"{out}/slips")
 
 
-def slip_feed_ingest(spark, base_dir):
-    out = new_work_dir(spark, "slip_feed")
+def slip_feed_ingest(spark, base_dir, folder=None):
+    """Reads what has arrived since the last run with the same `folder` (all of it in a new one)."""
+    out = folder or new_work_dir(spark, "slip_feed")
     stream = feed.slip_stream(spark, table_path(base_dir, "slips"))
     feed.slip_feed_ingest(stream, f"{out}/table", f"{out}/checkpoint")
     return feed.read_slip_table(spark, f"{out}/table")
 
 
-def streaming_payer_totals(spark, base_dir):
-    out = new_work_dir(spark, "payer_totals")
+def streaming_payer_totals(spark, base_dir, folder=None):
+    """Reads what has arrived since the last run with the same `folder` (all of it in a new one)."""
+    out = folder or new_work_dir(spark, "payer_totals")
     stream = feed.slip_stream(spark, table_path(base_dir, "slips"))
     feed.streaming_payer_totals(spark, stream, f"{out}/table", f"{out}/checkpoint")
     return feed.payer_totals_table(spark, f"{out}/table")
 
 
-def late_arrivals_report(spark, base_dir):
-    out = new_work_dir(spark, "late_arrivals")
+def late_arrivals_report(spark, base_dir, folder=None):
+    """Reads what has arrived since the last run with the same `folder` (all of it in a new one)."""
+    out = folder or new_work_dir(spark, "late_arrivals")
     stream = feed.slip_stream(spark, table_path(base_dir, "slips"))
     feed.late_arrivals(spark, stream, f"{out}/table", f"{out}/checkpoint")
     return feed.late_arrivals_report(spark, f"{out}/table")
@@ -710,3 +721,83 @@ def full_assessment(spark, base_dir, cfg: RiskConfig = DEFAULT_CONFIG):
     result = scored.select(*payers.SCORED_COLUMNS).join(prob.select("payer_id", "probability", "ml_scored", "divergence"), "payer_id")
     result.write.mode("errorifexists").parquet(f"{out}/result")
     return spark.read.parquet(f"{out}/result")
+
+
+def filtered_assessment(
+    spark,
+    base_dir,
+    pattern=None,
+    states=("SP", "RJ"),
+    industries=None,
+    from_date="2023-01-01",
+    to_date="2024-06-30",
+    dup_share_threshold=DEFAULT_CONFIG.dup_share_threshold,
+    issuer_threshold=DEFAULT_CONFIG.issuer_threshold,
+    test_share=DEFAULT_CONFIG.models.test_share,
+    trees=DEFAULT_CONFIG.models.forest_trees,
+):
+    """The whole assessment over a selection of payers and issue dates, with its own thresholds.
+
+    Delay cap, scores, duplicates and models all follow the selection. Fails
+    with `TooFewPayers` when it leaves fewer than 10 payers.
+    """
+    model_cfg = replace(DEFAULT_CONFIG.models, test_share=test_share, forest_trees=trees)
+    cfg = replace(DEFAULT_CONFIG, dup_share_threshold=dup_share_threshold, issuer_threshold=issuer_threshold, models=model_cfg)
+    i = _in(spark, base_dir)
+    kept = payers.active_payers(i.payers, i.slips, pattern, states, industries, from_date, to_date)
+    chosen = i.payers.join(kept.select("payer_id"), "payer_id", "left_semi")
+    scored = payers.scored_master(chosen, slips.issue_date_filter(i.slips, from_date, to_date), cfg).checkpoint(eager=True)
+    run = models.train_models(scored, cfg.models)
+    prob = models.ml_probability(run, scored).select("payer_id", "probability", "divergence")
+    columns = ("payer_id", "n_slips", "n_issuers", "dup_share", "fraud_flag", "target", "score", "rating")
+    return scored.select(*columns).join(prob, "payer_id")
+
+
+def payer_score_drift(spark, base_dir):
+    """Merges the scores of two registry deliveries into a keyed table and compares it before and after."""
+    i = _in(spark, base_dir)
+    out = new_work_dir(spark, "payer_scores")
+    sinks.merge_keyed(spark, out, registry.credit_score(i.payers).select("payer_id", "score", "rating"), ["payer_id"])
+    before = sinks.read_keyed(spark, out)
+    sinks.merge_keyed(spark, out, registry.credit_score(i.payers_next).select("payer_id", "score", "rating"), ["payer_id"])
+    return screening.score_drift(before, sinks.read_keyed(spark, out))
+
+
+def candidate_screening(spark, base_dir):
+    i = _in(spark, base_dir)
+    return screening.candidate_screening(i.candidates, i.slips, _scored(spark, base_dir), payer_history_status(spark, base_dir))
+
+
+def payment_vintages(spark, base_dir):
+    return screening.payment_vintages(_in(spark, base_dir).slips)
+
+
+def model_opinion_by_rating(spark, base_dir):
+    """The model's view of every rating, in the registry and among the portfolio's known payers."""
+    rated = _scored(spark, base_dir).select("payer_id", "rating")
+    opinion = ml_probability(spark, base_dir).select("payer_id", "probability", "divergence").join(rated, "payer_id")
+    offered = _in(spark, base_dir).candidates.select("payer_id").distinct()
+    return screening.opinion_by_rating(opinion, opinion.join(offered, "payer_id", "left_semi"))
+
+
+def risk_distributions(spark, base_dir):
+    """Histograms of late slips' delay, new payers' slip values, and known payers' score and
+    liquidity, each with its centre (a mean for the values, else a median)."""
+    i = _in(spark, base_dir)
+    known = _scored_master(spark, base_dir).join(i.candidates.select("payer_id").distinct(), "payer_id", "left_semi")
+    sources = (
+        ("late_delay", slips.slip_enrich(i.slips).where("late = 1"), "delay_days", 40),
+        ("new_slip_value", portfolio.new_payer_slips(i.payers, i.candidates), "face_value", 20),
+        ("known_score", known, "score", 30),
+        ("known_liquidity", known, "payer_liquidity_1m", 25),
+    )
+    out = None
+    for name, rows, column, bins in sources:
+        if name == "new_slip_value":
+            centre = rows.agg(F.avg(column).alias("centre"))
+        else:
+            centre = exact_percentiles(rows, column, [0.5]).select(F.get("quantiles", 0).alias("centre"))
+        part = profiling.histogram(rows, column, bins).crossJoin(F.broadcast(centre))
+        part = part.select(F.lit(name).alias("distribution"), "bin", "lower", "upper", "n", "centre")
+        out = part if out is None else out.unionByName(part)
+    return out

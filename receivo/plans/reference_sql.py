@@ -682,9 +682,9 @@ REFERENCE_SQL["issuer_concentration"] = """WITH per AS (SELECT issuer_id, count(
     coalesce(sum(face_value), 0e0) AS value FROM candidates WHERE issuer_id IS NOT NULL GROUP BY issuer_id),
 r AS (SELECT *, CAST(row_number() OVER (ORDER BY value DESC, issuer_id) AS INTEGER) AS rank FROM per)
 SELECT rank, issuer_id, n_slips, n_payers, value,
-  CASE WHEN (SELECT sum(value) FROM per) <> 0 THEN value / (SELECT sum(value) FROM per) END AS share,
-  CASE WHEN (SELECT sum(value) FROM per) <> 0
-       THEN sum(value) OVER (ORDER BY rank ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) / (SELECT sum(value) FROM per)
+  CASE WHEN (SELECT sum(face_value) FROM candidates) <> 0 THEN value / (SELECT sum(face_value) FROM candidates) END AS share,
+  CASE WHEN (SELECT sum(face_value) FROM candidates) <> 0
+       THEN sum(value) OVER (ORDER BY rank ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) / (SELECT sum(face_value) FROM candidates)
   END AS cum_share FROM r"""
 
 import re as _re
@@ -731,7 +731,7 @@ REFERENCE_SQL["payer_concentration"] = """WITH per AS (SELECT payer_id, count(*)
     coalesce(sum(face_value), 0e0) AS value FROM candidates WHERE payer_id IS NOT NULL GROUP BY payer_id),
 r AS (SELECT *, CAST(row_number() OVER (ORDER BY value DESC, payer_id) AS INTEGER) AS rank FROM per)
 SELECT rank, payer_id, n_slips, n_issuers, value,
-  CASE WHEN (SELECT sum(value) FROM per) <> 0 THEN value / (SELECT sum(value) FROM per) END AS share,
-  CASE WHEN (SELECT sum(value) FROM per) <> 0
-       THEN sum(value) OVER (ORDER BY rank ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) / (SELECT sum(value) FROM per)
+  CASE WHEN (SELECT sum(face_value) FROM candidates) <> 0 THEN value / (SELECT sum(face_value) FROM candidates) END AS share,
+  CASE WHEN (SELECT sum(face_value) FROM candidates) <> 0
+       THEN sum(value) OVER (ORDER BY rank ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) / (SELECT sum(face_value) FROM candidates)
   END AS cum_share FROM r"""

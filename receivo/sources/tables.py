@@ -15,6 +15,7 @@ from receivo.sources import schemas
 
 TABLES = {
     "payers": schemas.PAYERS,
+    "payers_next": schemas.PAYERS,
     "slips": schemas.SLIPS,
     "candidates": schemas.CANDIDATES,
     "upload_lines": schemas.UPLOAD_LINES,
@@ -66,18 +67,21 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     field is read as text and typed with `try_cast`, so an unreadable value
     becomes null instead of failing the load, and ids and codes keep their
     leading zeros. A portfolio keyed by the company id is keyed by payer.
-    Columns the schema does not know are ignored; missing ones are null.
+    Columns the schema does not know are ignored; missing ones are null. A file
+    with none of the schema's columns is another kind of file, which is an error.
     """
     from pyspark.sql import functions as F
 
     from receivo.config import CSV_HEADER_MAP
 
-    raw = spark.read.option("header", True).option("encoding", "UTF-8").option("inferSchema", False).csv(path)
+    raw = spark.read.option("header", True).option("encoding", "UTF-8").option("inferSchema", False).option("escape", '"').csv(path)
     rename = dict(CSV_HEADER_MAP)
     names = {}
     for c in raw.columns:
         target = rename.get(c.strip().lstrip("\ufeff"), c.strip().lstrip("\ufeff"))
         names.setdefault(target, c)
+    if not names.keys() & set(TABLES[name].fieldNames()):
+        raise ValueError(f"no column of {name} in the header of {path}: {', '.join(raw.columns)}")
     cols = []
     for field in TABLES[name].fields:
         source = names.get(field.name)

@@ -1,8 +1,7 @@
 """Parsing of uploaded slip CSV files that landed as one row per raw line.
 
 Each upload's header names its columns (in any order, extra columns
-ignored). Lines are split with a quote-aware regular expression inside the
-JVM; the header of each upload is joined back to its lines (one row per
+ignored). Lines are split at the commas outside quotes inside the JVM; the header of each upload is joined back to its lines (one row per
 upload), so files of any number and size parse in parallel.
 """
 
@@ -14,8 +13,8 @@ from pyspark.sql import functions as F
 from receivo.config import UPLOAD_HEADER_MAP
 from receivo.functions.columns import iso_date, plain_decimal
 
-# a comma outside double quotes: followed by an even number of quotes up to the end
-_FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# what commas outside double quotes become before a line is split
+_FIELD_END = "\u0001,\u0001"
 _DATES = ("issue_date", "due_date", "paid_date")
 _NUMBERS = ("face_value", "settled_value")
 
@@ -27,7 +26,9 @@ def _clean_line(line):
 
 def _fields(text):
     """Split on unquoted commas, then unquote each field (doubled quotes become one)."""
-    raw = F.split(text, _FIELD_SPLIT, -1)
+    # every other stretch between quotes is outside them; this takes one pass, however many there are
+    outside = lambda part, k: F.when(k % 2 == 0, F.replace(part, F.lit(","), F.lit(_FIELD_END))).otherwise(part)
+    raw = F.split(F.array_join(F.transform(F.split(text, '"', -1), outside), '"'), _FIELD_END, -1)
 
     def unquote(f):
         quoted = f.rlike(r'^".*"$')
