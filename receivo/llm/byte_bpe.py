@@ -50,6 +50,19 @@ def _encoder(source: Broadcast):
     return encode
 
 
+def _round_trip(source: Broadcast):
+    """Ids and the bytes they stand for from one call, so that a task needs one Python worker."""
+
+    @F.arrow_udf("struct<ids: binary, decoded: binary>")
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        encoding = rank_encoding(source)
+        ids = [encode_text(t or "", encoding) for t in texts.to_pylist()]
+        columns = [[i.astype("<u4").tobytes() for i in ids], [encoding.decode_bytes(i.tolist()) for i in ids]]
+        return pa.StructArray.from_arrays([pa.array(c, pa.binary()) for c in columns], ["ids", "decoded"])
+
+    return there_and_back.asNondeterministic()
+
+
 def _encode_long(texts: DataFrame, source: Broadcast, chunk_chars: int, overlap_chars: int) -> DataFrame:
     """Token ids of long texts by `key`, for those whose chunks could all be stitched."""
 
@@ -93,6 +106,7 @@ def encode(
     ids_col: str = "token_ids",
     chunk_chars: int = 50_000,
     overlap_chars: int = 1_000,
+    bytes_col: str | None = None,
 ) -> DataFrame:
     """Add the token ids of each whole text, as little-endian unsigned 32-bit integers.
 
@@ -105,13 +119,20 @@ def encode(
     piece longer than the overlap) is encoded in one go. All ways give the same
     ids.
 
-    Null and empty texts have no ids. Repeated rows are kept. A column named
-    `ids_col` is replaced, all others stay as they are.
+    With `bytes_col`, the ids are decoded again and the bytes added under that name.
+
+    Null and empty texts have no ids. Repeated rows are kept. Columns named
+    `ids_col` and `bytes_col` are replaced, all others stay as they are.
     """
     source = send_file(bounded_batches(docs.sparkSession), ranks_path)
     inputs = docs.columns
     is_long = F.coalesce(F.length(text_col) > chunk_chars, F.lit(False))
-    short = docs.where(~is_long).withColumn(ids_col, _encoder(source)(text_col))
+    short = docs.where(~is_long)
+    if bytes_col:
+        short = short.withColumn("_both", _round_trip(source)(text_col))
+        short = short.withColumns({ids_col: F.col("_both.ids"), bytes_col: F.col("_both.decoded")})
+    else:
+        short = short.withColumn(ids_col, _encoder(source)(text_col))
     long = staged(docs.where(is_long).withColumn("_key", F.sha2(text_col, 256)), "long_texts")
     done = _encode_long(long.select(F.col("_key").alias("key"), F.col(text_col).alias("text")), source, chunk_chars, overlap_chars)
     done = done.select(F.col("key").alias("_key"), F.col("ids").alias("_ids"))
@@ -121,7 +142,10 @@ def encode(
     # Texts that could not be stitched go through the encoder whole, the others as null.
     rest = _encoder(source)(F.when(F.col("_ids").isNull(), F.col(text_col)))
     long = long.withColumn(ids_col, F.coalesce("_ids", rest))
-    columns = [c for c in inputs if c != ids_col] + [ids_col]
+    if bytes_col:
+        long = long.withColumn(bytes_col, decoder(source)(ids_col))
+    added = [c for c in (ids_col, bytes_col) if c]
+    columns = [c for c in inputs if c not in added] + added
     return short.select(columns).unionByName(long.select(columns))
 
 

@@ -13,7 +13,7 @@ from receivo.session import new_work_dir
 
 # Arrow batches hold at most this many bytes, so a Python worker's memory does
 # not depend on how long the texts are (a single longer text is its own batch).
-BATCH_BYTES = "4m"
+BATCH_BYTES = "2m"
 
 
 def bounded_batches(spark: SparkSession) -> SparkSession:

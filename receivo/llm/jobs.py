@@ -102,8 +102,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, folder: str, ranks_path: str | None = None) -> DataFrame:
     """Every document encoded and decoded again: token count and digests of ids and bytes."""
     ranks_path = ranks_path or default_path("byte_bpe_multi_50k.tiktoken")
-    ids = byte_bpe.encode(_table(spark, folder, "documents").select("doc_id", "text"), ranks_path).select("doc_id", "token_ids")
-    both = byte_bpe.decode(ids, ranks_path)
+    both = byte_bpe.encode(_table(spark, folder, "documents").select("doc_id", "text"), ranks_path, bytes_col="decoded")
     return both.select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),

@@ -211,8 +211,11 @@ def contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", win
 
 
 def without_benchmark_passages(docs: DataFrame, items: DataFrame, text_col: str = "text", window_words: int = 10) -> DataFrame:
-    """The rows of `docs`, with all their columns, whose text shares no passage with an item."""
-    key = F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256)
+    """The rows of `docs`, with all their columns, whose text shares no passage with an item.
+
+    Texts are told apart by a 64-bit hash, so few bytes are needed for the ones to leave out.
+    """
+    key = F.xxhash64(text_col)
     texts = docs.select(key.alias("doc_id"), F.col(text_col).alias("text"))
     hit = contamination(texts, items, window_words=window_words).where("n_hit > 0")
     hit = staged(hit.select(F.col("id").alias("_text_key")).distinct(), "contaminated_texts")

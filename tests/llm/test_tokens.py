@@ -25,9 +25,11 @@ def test_chunked_encoding_and_decoding(spark, docs):
     path = default_path("byte_bpe_multi_50k.tiktoken")
     encoding = rank_encoding(send_file(spark, path))
     for chunk, overlap in ((100, 30), (700, 90), (50_000, 1_000)):
-        rows = byte_bpe.decode(byte_bpe.encode(docs, path, chunk_chars=chunk, overlap_chars=overlap), path).collect()
+        encoded = byte_bpe.encode(docs, path, chunk_chars=chunk, overlap_chars=overlap, bytes_col="again")
+        rows = byte_bpe.decode(encoded, path).collect()
         assert len(rows) == docs.count()
         for r in rows:
+            assert r.again == r.decoded
             assert np.frombuffer(r.token_ids, "<u4").tolist() == encoding.encode_ordinary(r.text or "")
             assert bytes(r.decoded) == (r.text or "").encode() and r.n_tokens == "clash"
 
