@@ -59,6 +59,17 @@ def salted_when_null(c) -> Column:
     return F.when(c.isNotNull(), c).otherwise(salt)
 
 
+def money_parts(c) -> tuple[Column, Column]:
+    """An amount as a decimal of 6 places, and what that leaves out of it as a double."""
+    exact = _col(c).try_cast("decimal(28,6)")
+    return exact, _col(c) - F.coalesce(exact.cast("double"), F.lit(0.0))
+
+
+def money_total(exact, rest) -> Column:
+    """Sum of amounts whose parts, or the sums of their parts, are in two columns."""
+    return F.coalesce(F.sum(exact).cast("double"), F.lit(0.0)) + F.sum(rest)
+
+
 def money_sum(c) -> Column:
     """Sum of an amount column that does not depend on row order or partitioning.
 
@@ -67,9 +78,7 @@ def money_sum(c) -> Column:
     decimal of 6 places leaves out of an amount, all of it if the amount is too
     large, is summed beside it as doubles.
     """
-    exact = _col(c).try_cast("decimal(28,6)")
-    rest = F.sum(_col(c) - F.coalesce(exact.cast("double"), F.lit(0.0)))
-    return F.coalesce(F.sum(exact).cast("double"), F.lit(0.0)) + rest
+    return money_total(*money_parts(c))
 
 
 def clip01(c) -> Column:

@@ -10,11 +10,11 @@ broadcast it and the slip table is not shuffled for the join at all.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from receivo.config import DEFAULT_CONFIG, RiskConfig
-from receivo.functions.columns import iso_date, money_sum, round_half_even, salted_when_null
+from receivo.functions.columns import iso_date, money_parts, money_sum, money_total, round_half_even, salted_when_null
 from receivo.operators.slips import with_slip_flags
 
 CONTENT_KEY = ("payer_id", "issuer_id", "face_value", "due_day")
@@ -142,6 +142,12 @@ def top_duplicate_groups(slips: DataFrame, n: int = 20) -> DataFrame:
     )
 
 
+def _suspect_rules(cfg: RiskConfig) -> tuple[Column, Column]:
+    """Whether a payer's duplicate share, and its number of issuers, reach their thresholds."""
+    share = F.coalesce(F.try_divide(F.col("n_dup_any"), F.col("n_slips")), F.lit(0.0))
+    return share >= F.lit(cfg.dup_share_threshold), F.col("n_issuers") >= F.lit(cfg.issuer_threshold)
+
+
 def payer_activity(slips: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
     """One aggregation per non-null payer over its slip rows: payment features,
     duplicate counts, issuer count, fraud flag and default count.
@@ -174,8 +180,7 @@ def payer_activity(slips: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFr
         .otherwise(F.least(F.greatest(F.try_divide(settled, face), F.lit(0.0)), F.lit(1.0)))
     )
     dup_share = F.coalesce(F.try_divide(F.col("n_dup_any"), F.col("n_slips")), F.lit(0.0))
-    share_rule = F.col("dup_share") >= F.lit(cfg.dup_share_threshold)
-    issuer_rule = F.col("n_issuers") >= F.lit(cfg.issuer_threshold)
+    share_rule, issuer_rule = _suspect_rules(cfg)
     return (
         agg.withColumn("recovery", recovery)
         .withColumn("dup_share", dup_share)
@@ -227,24 +232,34 @@ def payer_duplicate_profile(slips: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG)
 
 
 def fraud_stats(slips: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
-    """One-row summary of duplicate detection over a slip table."""
-    marked = duplicate_marks(slips)
-    rows = marked.agg(
+    """One-row summary of duplicate detection over a slip table.
+
+    The marks are computed once and counted per payer and issuer; that table is
+    then rolled up to payers and to issuers in one pass.
+    """
+    counts = ["n_rows", "n_slips", "n_dup_id", "n_dup_content", "n_dup_any"]
+    pairs = duplicate_marks(slips).groupBy("payer_id", "issuer_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.coalesce(F.sum("dup_id"), F.lit(0)).cast("bigint").alias("n_dup_id"),
-        F.coalesce(F.sum("dup_content"), F.lit(0)).cast("bigint").alias("n_dup_content"),
-        F.coalesce(F.sum("dup_any"), F.lit(0)).cast("bigint").alias("n_dup_any"),
-        F.count_distinct(F.when(F.col("dup_any") == 1, F.col("issuer_id"))).alias("n_issuers_involved"),
+        F.count("slip_id").alias("n_slips"),
+        *(F.sum(c).alias(f"n_{c}") for c in ("dup_id", "dup_content", "dup_any")),
+    )
+    payer, issuer = F.col("payer_id"), F.col("issuer_id")
+    sides = pairs.groupingSets([[payer], [issuer]], payer, issuer).agg(
+        (F.grouping("payer_id") == 0).alias("is_payer"), F.count("issuer_id").alias("n_issuers"), *(F.sum(c).alias(c) for c in counts)
     )
-    payers = payer_duplicate_profile(slips, cfg).agg(
-        F.coalesce(F.sum("fraud_flag"), F.lit(0)).cast("bigint").alias("n_suspects"),
-        F.count(F.lit(1)).alias("n_payers"),
+    share_rule, issuer_rule = _suspect_rules(cfg)
+    is_payer = F.col("is_payer")
+    known = is_payer & payer.isNotNull()
+    rows = sides.agg(
+        *(F.coalesce(F.sum(F.when(is_payer, F.col(c))), F.lit(0)).cast("bigint").alias(c) for c in counts),
+        F.count_if(known & (share_rule | issuer_rule)).alias("n_suspects"),
+        F.count_if(known).alias("n_payers"),
+        F.count_if(~is_payer & issuer.isNotNull() & (F.col("n_dup_any") > 0)).alias("n_issuers_involved"),
     )
     dup_pct = F.coalesce(
         round_half_even(F.try_divide(100.0 * F.col("n_dup_any"), F.col("n_rows")), 2), F.lit(0.0)
     )
-    # both sides are single rows
-    return rows.crossJoin(payers).select(
+    return rows.select(
         "n_rows",
         "n_dup_id",
         "n_dup_content",
@@ -288,30 +303,34 @@ def suspect_list(slips: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFram
 
 def issuer_risk_summary(slips: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per issuer: slips, distinct payers, defaulted and duplicated slips, face total
-    and the number of its payers that are suspects."""
-    marked = with_slip_flags(duplicate_marks(slips)).where(F.col("issuer_id").isNotNull())
-    suspects = (
-        payer_duplicate_profile(slips, cfg).where(F.col("fraud_flag") == 1).select("payer_id", F.lit(1).alias("_suspect"))
-    )
-    per_issuer = marked.groupBy("issuer_id").agg(
+    and the number of its payers that are suspects.
+
+    The slips are aggregated once per payer and issuer. That table is
+    checkpointed, since it gives the suspects as well as the issuers' figures.
+    """
+    exact, rest = money_parts("face_value")
+    pairs = with_slip_flags(duplicate_marks(slips)).groupBy("issuer_id", "payer_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct("payer_id").alias("n_payers"),
-        F.sum("defaulted").cast("bigint").alias("n_defaulted"),
-        F.sum("dup_any").cast("bigint").alias("n_duplicated"),
-        money_sum("face_value").alias("face_total"),
+        F.count("slip_id").alias("n_slips"),
+        F.sum("defaulted").alias("n_defaulted"),
+        F.sum("dup_any").alias("n_dup_any"),
+        F.sum(exact).alias("exact"),
+        F.sum(rest).alias("rest"),
     )
-    pairs = marked.where(F.col("payer_id").isNotNull()).select("issuer_id", "payer_id").distinct()
-    suspect_counts = (
-        pairs.join(suspects, "payer_id").groupBy("issuer_id").agg(F.count(F.lit(1)).alias("n_suspect_payers"))
+    pairs = pairs.checkpoint(eager=True)
+    per_payer = pairs.where(F.col("payer_id").isNotNull()).groupBy("payer_id").agg(
+        F.sum("n_slips").alias("n_slips"), F.sum("n_dup_any").alias("n_dup_any"), F.count("issuer_id").alias("n_issuers")
     )
-    return per_issuer.join(suspect_counts, "issuer_id", "left").select(
-        "issuer_id",
-        "n_rows",
-        "n_payers",
-        "n_defaulted",
-        "n_duplicated",
-        F.coalesce(F.col("face_total"), F.lit(0.0)).alias("face_total"),
-        F.coalesce(F.col("n_suspect_payers"), F.lit(0)).cast("bigint").alias("n_suspect_payers"),
+    share_rule, issuer_rule = _suspect_rules(cfg)
+    suspects = per_payer.where(share_rule | issuer_rule).select("payer_id", F.lit(1).alias("_suspect"))
+    per_issuer = pairs.where(F.col("issuer_id").isNotNull()).join(suspects, "payer_id", "left").groupBy("issuer_id")
+    return per_issuer.agg(
+        F.sum("n_rows").cast("bigint").alias("n_rows"),
+        F.count("payer_id").alias("n_payers"),
+        F.sum("n_defaulted").cast("bigint").alias("n_defaulted"),
+        F.sum("n_dup_any").cast("bigint").alias("n_duplicated"),
+        F.coalesce(money_total("exact", "rest"), F.lit(0.0)).alias("face_total"),
+        F.count("_suspect").alias("n_suspect_payers"),
     )
 
 

@@ -1,4 +1,4 @@
-"""Physical plans stay on the JVM: no Python evaluation anywhere in a job."""
+"""Physical plans stay on the JVM, without Python evaluation, and read large tables no more often than needed."""
 
 import inspect
 
@@ -21,3 +21,10 @@ def test_no_python_in_plan(spark, data_dir, name):
     df = getattr(jobs, name)(spark, f"{data_dir}/sf0.001")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+@pytest.mark.parametrize("name", ["fraud_stats", "payer_duplicate_profile"])
+def test_duplicate_marks_are_computed_once(spark, data_dir, name):
+    plan = getattr(jobs, name)(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    # the slips themselves, the repeated ids and the repeated contents
+    assert plan.count("Relation [") == 3
