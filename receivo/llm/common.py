@@ -1,4 +1,4 @@
-"""Helpers shared by the training-text operators: staging, hot keys, grouped batches."""
+"""Helpers shared by the training-text operators: staging, tiles, grouped batches."""
 
 from __future__ import annotations
 
@@ -34,22 +34,6 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def join_per_key(rows: DataFrame, per_key: DataFrame, key: str, n: str) -> DataFrame:
-    """Inner join of `rows` with one row per key, where a few keys may hold most rows.
-
-    `per_key` has the number of rows of its key in column `n`. Keys with at
-    least a ten-thousandth of all rows, and a thousand rows, number ten thousand
-    at most, so they are broadcast; the others are joined by a shuffle that no
-    key can unbalance.
-    """
-    total = per_key.agg(F.sum(n).alias("_total"))
-    marked = per_key.crossJoin(F.broadcast(total)).withColumn("_hot", (F.col(n) * 10000 >= F.col("_total")) & (F.col(n) >= 1000))
-    hot = marked.where("_hot").drop("_hot", "_total")
-    cold = marked.where("not _hot").drop("_hot", "_total")
-    keys = F.broadcast(hot.select(key))
-    return rows.join(F.broadcast(hot), key).unionByName(rows.join(keys, key, "left_anti").join(cold, key))
-
-
 def tiled(rows: DataFrame, key: list[str], spread: str, limit: int) -> DataFrame:
     """Split the groups that are to be compared within, so that no task holds a large one.
 

@@ -10,7 +10,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from receivo.llm.common import bounded_batches, grouped, join_per_key, merge_labels, staged, tiled
+from receivo.functions.hot_keys import join_per_key
+from receivo.llm.common import bounded_batches, grouped, merge_labels, staged, tiled
 from receivo.llm.components import connected_components
 
 SEED = 42
