@@ -24,11 +24,16 @@ _BUILT: dict[int, dict] = {}
 def language_samples(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", texts: int = 999, chars: int = 256) -> dict[str, bytes]:
     """Per language the starts of at most `texts` texts, `chars` characters each, to be used as a dictionary.
 
-    The texts are picked by hash, so a table always gives the same ones. Rows
-    without a language or text are left out.
+    The texts are picked by hash, so a table always gives the same ones; equal
+    starts count once. Rows without a language or text are left out.
     """
     rows = labelled.where(F.col(lang_col).isNotNull() & (F.length(text_col) > 0))
     rows = rows.select(F.col(lang_col).alias("lang"), F.left(text_col, F.lit(chars)).alias("start")).withColumn("h", F.xxhash64("start"))
+    # Hashes are spread evenly, so this share of their range holds about twice the texts
+    # wanted: a common language is cut to size where it is read, not sorted in one task.
+    # The result goes to the driver by language, so the languages are few enough to broadcast.
+    share = rows.groupBy("lang").agg((2 * texts / F.approx_count_distinct("h")).alias("share"))
+    rows = rows.join(F.broadcast(share), "lang").where(F.col("h") / 2.0**64 + 0.5 <= F.col("share")).distinct()
     pick = F.row_number().over(Window.partitionBy("lang").orderBy("h", "start"))
     found: dict[str, list[str]] = {}
     for row in rows.withColumn("n", pick).where(F.col("n") <= texts).orderBy("lang", "n").collect():
