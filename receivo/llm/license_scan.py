@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import re
-from difflib import SequenceMatcher
+from bisect import bisect_right
 
+import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from receivo.llm.common import bounded_batches
-from receivo.llm.license_texts import KEYWORDS, NOTICES
+from receivo.llm.license_texts import KEYWORDS, NOTICES, VARIANTS
 
 _KEYWORD = re.compile("|".join(KEYWORDS), re.I)
 _WORD = re.compile(r"\w[\w.-]*\w|\w")
+_VERSION = re.compile(r"\d+\.\d+")
 _PLAIN = {"write_content_size": False, "write_checksum": False}
 _BUILT: dict = {}
 
@@ -28,57 +30,80 @@ def _templates() -> list[tuple[str, list[str], zstandard.ZstdCompressor]]:
     return _BUILT["all"]
 
 
-def blocks(text: str) -> list[tuple[int, str]]:
-    """Runs of lines that may hold a notice, with the number of their first line, from 0.
+def blocks(text: str) -> list[list[re.Match]]:
+    """The words around each keyword, as many on either side as the longest wording has; runs that meet are one."""
+    hits = [m.start() for m in _KEYWORD.finditer(text)]
+    if not hits:
+        return []
+    words = list(_WORD.finditer(text))
+    starts = [w.start() for w in words]
+    reach = max(len(wording) for _, wording, _ in _templates()) * 11 // 10 + 1
+    found: list[list[int]] = []
+    for hit in hits:
+        k = bisect_right(starts, hit)
+        a, b = max(0, k - reach), k + reach
+        if found and a <= found[-1][1]:
+            found[-1][1] = b
+        else:
+            found.append([a, b])
+    return [words[a:b] for a, b in found]
+
+
+def naming_words(words: list[str]) -> set[str]:
+    """The words that tell related licences apart: versions and the names of variants."""
+    return {w for before, w in zip(["", *words], words) if before == "version" or w in VARIANTS or _VERSION.fullmatch(w)}
 
-    A run goes on over one line without a keyword, as wrapped notices have them.
+
+def stretches(wording: np.ndarray, words: np.ndarray, most: int) -> list[tuple[int, int, int]]:
+    """Where a wording stands in a block with at most `most` words changed, added or dropped: changes, first word, end.
+
+    The alignment goes through the wording word by word and holds, for each end
+    in the block, the fewest changes and with them the latest start.
     """
-    lines = text.split("\n")
-    found: list[list[int]] = []
-    for k, line in enumerate(lines):
-        if _KEYWORD.search(line):
-            if found and k - found[-1][1] <= 2:
-                found[-1][1] = k
-            else:
-                found.append([k, k])
-    return [(a, "\n".join(lines[a : b + 1])) for a, b in found]
-
-
-def differences(wording: list[str], words: list[str]) -> int:
-    """Words to change, add or drop to find the wording in a block, what stands before and after it left out."""
-    steps = [s for s in SequenceMatcher(None, wording, words, autojunk=False).get_opcodes()]
-    same = [k for k, s in enumerate(steps) if s[0] == "equal"]
-    if not same:
-        return len(wording)
-    outside = sum(a_end - a for _, a, a_end, _, _ in steps[: same[0]] + steps[same[-1] + 1 :])
-    return outside + sum(max(a_end - a, b_end - b) for kind, a, a_end, b, b_end in steps[same[0] : same[-1]] if kind != "equal")
-
-
-def scan(text: str, least_gain: float = 0.25, most_changed: float = 0.1) -> list[dict]:
-    """The notices of a text: first line of the block, licence, size reduction and changed words.
-
-    Wordings are ranked by how much they shrink the compressed block. From the
-    best on, a wording is confirmed if at most a share `most_changed` of its
-    words differ; of the wordings of one sentence only the closest one counts.
+    n = len(words)
+    at = np.arange(n + 1)
+    one = n + 1
+    cost = n - at
+    for word in wording:
+        new = cost + one
+        new[1:] = np.minimum(new[1:], cost[:-1] + one * (words != word))
+        cost = np.minimum.accumulate(new - at * one) + at * one
+    return [(int(cost[k] // one), int(n - cost[k] % one), int(k)) for k in np.flatnonzero(cost // one <= most)]
+
+
+def scan(text: str, most_changed: float = 0.1) -> list[dict]:
+    """The notices of a text: first line, licence, size reduction and changed words.
+
+    Wordings that make a block smaller when it is compressed with them at hand
+    are looked up in it word by word; at most a share `most_changed` of a
+    wording's words may differ, and none that names the licence. Of wordings that match the same words, the one
+    with the most words in place counts, so each stretch gives one notice.
     """
     found = []
-    for line, block in blocks(text):
-        raw = block.lower().encode()
-        alone = len(zstandard.ZstdCompressor(level=9, **_PLAIN).compress(raw))
-        ranked = sorted(((1 - len(c.compress(raw)) / alone, name, wording) for name, wording, c in _templates()), key=lambda x: (-x[0], x[1]))
-        words = _WORD.findall(raw.decode())
+    size = lambda raw, c: len(c.compress(raw))
+    plain = zstandard.ZstdCompressor(level=9, **_PLAIN)
+    for block in blocks(text):
+        raw = text[block[0].start() : block[-1].end()].lower().encode()
+        alone = size(raw, plain)
+        own = [w[0].lower() for w in block]
+        number = {w: k for k, w in enumerate(dict.fromkeys(own))}
+        words = np.array([number[w] for w in own])
         confirmed = []
-        for gain, name, wording in ranked:
-            if gain >= least_gain or len(words) > 2 * len(wording):
-                changed = differences(wording, words)
-                if changed <= most_changed * len(wording):
-                    confirmed.append({"line": line, "license": name, "gain": gain, "changed_words": changed, "n": len(wording)})
-        exact = [c for c in confirmed if not c["changed_words"]] or confirmed[:1]
-        best = {}
-        for c in sorted(exact, key=lambda c: -c["n"]):
-            best.setdefault(c["license"], {k: v for k, v in c.items() if k != "n"})
-        found += best.values()
-    return found
+        for name, wording, c in _templates():
+            most = int(most_changed * len(wording))
+            if sum(w not in number for w in wording) > most or size(raw, c) >= alone:
+                continue
+            for changed, a, b in stretches(np.array([number.get(w, -1) for w in wording]), words, most):
+                if naming_words(own[a:b]) == naming_words(wording):
+                    confirmed.append((2 * changed - len(wording), changed, name, a, b, c))
+        taken = np.zeros(len(words), bool)
+        for _, changed, name, a, b, c in sorted(confirmed, key=lambda x: x[:5]):
+            if not taken[a:b].any():
+                taken[a:b] = True
+                part = text[block[a].start() : block[b - 1].end()].lower().encode()
+                line = text.count("\n", 0, block[a].start())
+                found.append({"line": line, "license": name, "gain": 1 - size(part, c) / size(part, plain), "changed_words": changed})
+    return sorted(found, key=lambda f: (f["line"], f["license"]))
 
 
 def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

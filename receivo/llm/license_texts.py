@@ -33,3 +33,6 @@ NOTICES = {
 
 # Words without which no line states a licence.
 KEYWORDS = ["licen[sc]e", "redistribution and use", "permission is", "public domain", "cc by", "cc0", "creative commons"]
+
+# Words that tell licences of one family apart.
+VARIANTS = {"affero", "lesser", "library", "attribution", "attribution-noncommercial", "attribution-sharealike"}
