@@ -1,4 +1,4 @@
-"""Licence notices in texts: found by conditional compression, confirmed word by word."""
+"""Licence notices in texts: found word by word, confirmed by conditional compression."""
 
 from __future__ import annotations
 
@@ -74,8 +74,8 @@ def stretches(wording: np.ndarray, words: np.ndarray, most: int) -> list[tuple[i
 def scan(text: str, most_changed: float = 0.1) -> list[dict]:
     """The notices of a text: first line, licence, size reduction and changed words.
 
-    Wordings that make a block smaller when it is compressed with them at hand
-    are looked up in it word by word; at most a share `most_changed` of a
+    Wordings are looked up in a block word by word, and confirmed if the words
+    found compress better with the wording at hand. At most a share `most_changed` of a
     wording's words may differ, and none that names the licence. Of wordings that match the same words, the one
     with the most words in place counts, so each stretch gives one notice.
     """
@@ -83,15 +83,13 @@ def scan(text: str, most_changed: float = 0.1) -> list[dict]:
     size = lambda raw, c: len(c.compress(raw))
     plain = zstandard.ZstdCompressor(level=9, **_PLAIN)
     for block in blocks(text):
-        raw = text[block[0].start() : block[-1].end()].lower().encode()
-        alone = size(raw, plain)
         own = [w[0].lower() for w in block]
         number = {w: k for k, w in enumerate(dict.fromkeys(own))}
         words = np.array([number[w] for w in own])
         confirmed = []
         for name, wording, c in _templates():
             most = int(most_changed * len(wording))
-            if sum(w not in number for w in wording) > most or size(raw, c) >= alone:
+            if sum(w not in number for w in wording) > most:
                 continue
             for changed, a, b in stretches(np.array([number.get(w, -1) for w in wording]), words, most):
                 if naming_words(own[a:b]) == naming_words(wording):
@@ -99,10 +97,12 @@ def scan(text: str, most_changed: float = 0.1) -> list[dict]:
         taken = np.zeros(len(words), bool)
         for _, changed, name, a, b, c in sorted(confirmed, key=lambda x: x[:5]):
             if not taken[a:b].any():
-                taken[a:b] = True
                 part = text[block[a].start() : block[b - 1].end()].lower().encode()
-                line = text.count("\n", 0, block[a].start())
-                found.append({"line": line, "license": name, "gain": 1 - size(part, c) / size(part, plain), "changed_words": changed})
+                gain = 1 - size(part, c) / size(part, plain)
+                if gain > 0:
+                    taken[a:b] = True
+                    line = text.count("\n", 0, block[a].start())
+                    found.append({"line": line, "license": name, "gain": gain, "changed_words": changed})
     return sorted(found, key=lambda f: (f["line"], f["license"]))
 
 
