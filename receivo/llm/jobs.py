@@ -11,6 +11,7 @@ from receivo.llm import (
     license_scan,
     line_quality,
     line_templates,
+    neural_lm,
     phrase_index,
     simhash,
     token_counts,
@@ -25,9 +26,9 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def held_out(doc_id: str = "doc_id") -> Column:
-    """The quarter of the documents that no model learns from, so that it can be judged on them."""
-    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2
+def held_out(doc_id: str = "doc_id", one_in: int = 4) -> Column:
+    """The share of the documents that no model learns from, so that it can be judged on them."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % one_in == 2
 
 
 def quality_model(documents: DataFrame, labels: DataFrame) -> line_quality.LineModel:
@@ -123,6 +124,14 @@ def document_token_counts(spark: SparkSession, folder: str, tokenizer_path: str
     )
 
 
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its log-probability by word counts and by a network, both learnt from six sevenths."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    scored = neural_lm.text_scores(docs, ~held_out(one_in=7))
+    columns = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    return scored.select("doc_id", held_out(one_in=7).alias("held_out"), *columns)
+
+
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Every embedding with its number of near-duplicates, their group, and whether it is the one to keep."""
     found = vector_dedup.near_duplicate_vectors(_table(spark, folder, "embeddings"))
