@@ -277,7 +277,7 @@ def text_scores(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", tex
         found, kinds = c.number >= 0, c.own - known.listed
         counted = np.where(found, np.log10(np.append(known.count, 0)[c.number] + 1.0), 0)
         among = -np.log10(known.kind_total + known.kind_words + 1)
-        model = network.log_probabilities(c) / np.log(10) + np.where(kinds >= 0, counted + among[kinds], 0)
+        model = network.log_probabilities(c) / np.log(10) + np.where(kinds >= 0, counted + among[np.maximum(kinds, 0)], 0)
         rest = np.flatnonzero(~found)
         word = np.array([xxhash.xxh64_intdigest(c.words[k], 42) for k in rest], np.uint64).view(np.int64)
         order = np.lexsort((word, c.text[rest]))
