@@ -36,12 +36,20 @@ def _landed(payloads: DataFrame, service: str) -> DataFrame:
     return one_row_per(payloads.where(F.col("service") == service), ["series_id", "fetched_at"])
 
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "bad"}
+
+
 def _json_array(body: str):
-    """The text if it is one whole JSON array of objects, else null."""
+    """The text if it is one whole JSON array of objects and nothing else, else null.
+
+    The parser stops after the first value. What may follow a value differs inside
+    an object and inside an array, so text that is sound inside both is one value.
+    """
     c = F.col(body)
-    closed = c.rlike(r"^\s*\[") & c.rlike(r"\]\s*\z")
-    objects = F.forall(F.from_json(c, "array<string>"), lambda x: F.coalesce(x.startswith("{"), F.lit(False)))
-    return F.when(closed & objects, c)
+    inside = F.from_json(F.concat(F.lit('{"a":'), c, F.lit("}")), "a array<string>, bad string", _STRICT)
+    alone = F.size(F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<string>", _STRICT)) == 1
+    objects = F.forall(inside["a"], lambda x: F.coalesce(x.startswith("{"), F.lit(False)))
+    return F.when(inside["bad"].isNull() & alone & objects, c)
 
 
 def series_decode(payloads: DataFrame) -> DataFrame:

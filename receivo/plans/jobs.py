@@ -18,6 +18,7 @@ from receivo.operators import screening, validation
 from receivo.functions.quantiles import exact_percentiles
 from receivo.session import new_work_dir
 from receivo.sources import sinks, uploads
+from receivo.sources.csv_files import read_csv_files
 from receivo.sources.tables import Inputs, table_path
 from receivo.streaming import feed
 
@@ -475,6 +476,24 @@ def portfolio_assessment(spark, base_dir, cfg: RiskConfig = DEFAULT_CONFIG):
     return portfolio.portfolio_assessment(i.payers, i.slips, i.candidates, scored, cfg)
 
 
+def csv_assessment(spark, folder, cfg: RiskConfig = DEFAULT_CONFIG):
+    """Scores the registry straight from delivered CSV files, with each payer's exposure in the portfolio.
+
+    `folder` holds the files in `payers`, `slips` and `candidates`. Records that
+    cannot be read, and registry records without a payer, go to a quarantine;
+    it and the counts per file are written beside the result.
+    """
+    read = {name: read_csv_files(spark, f"{folder}/{name}", name, ("payer_id",) if name == "payers" else ()) for name in ("payers", "slips", "candidates")}
+    scored = payers.scored_payers(read["payers"].rows, read["slips"].rows, cfg).checkpoint(eager=True)
+    known = portfolio.known_payers(scored, read["candidates"].rows).select("payer_id", "exposure")
+    out = new_work_dir(spark, "csv_assessment")
+    for name, table in read.items():
+        table.quarantine.write.parquet(f"{out}/quarantine/table={name}")
+        table.counts.write.parquet(f"{out}/counts/table={name}")
+    scored.join(known, "payer_id", "left").write.parquet(f"{out}/payers")
+    return spark.read.parquet(f"{out}/payers")
+
+
 # ------------------------------------------------------------------ exports
 
 

@@ -60,42 +60,6 @@ def read_macro_payloads(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, "macro_payloads")
 
 
-def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """A table from UTF-8, comma-separated CSV files with a header.
-
-    Headers may be the engine's column names or the Portuguese export headers; every
-    field is read as text and typed with `try_cast`, so an unreadable value
-    becomes null instead of failing the load, and ids and codes keep their
-    leading zeros. A portfolio keyed by the company id is keyed by payer.
-    Columns the schema does not know are ignored; missing ones are null. A file
-    with none of the schema's columns is another kind of file, which is an error.
-    """
-    from pyspark.sql import functions as F
-
-    from receivo.config import CSV_HEADER_MAP
-
-    raw = spark.read.option("header", True).option("encoding", "UTF-8").option("inferSchema", False).option("escape", '"').csv(path)
-    rename = dict(CSV_HEADER_MAP)
-    names = {}
-    for c in raw.columns:
-        target = rename.get(c.strip().lstrip("\ufeff"), c.strip().lstrip("\ufeff"))
-        names.setdefault(target, c)
-    if not names.keys() & set(TABLES[name].fieldNames()):
-        raise ValueError(f"no column of {name} in the header of {path}: {', '.join(raw.columns)}")
-    cols = []
-    for field in TABLES[name].fields:
-        source = names.get(field.name)
-        if source is None:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-            continue
-        text = F.trim(F.col(f"`{source}`"))
-        if field.dataType.typeName() == "string":
-            cols.append(F.when(text != "", F.col(f"`{source}`")).alias(field.name))
-        else:
-            cols.append(text.try_cast(field.dataType).alias(field.name))
-    return raw.select(*cols)
-
-
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

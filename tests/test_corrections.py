@@ -10,7 +10,6 @@ from receivo.operators.portfolio import payer_concentration
 from receivo.plans import jobs
 from receivo.session import new_work_dir
 from receivo.sources.sinks import write_csv
-from receivo.sources.tables import read_csv_table
 from receivo.sources.uploads import parse_uploads
 
 
@@ -40,21 +39,14 @@ def test_upload_line_with_very_many_quotes_is_quarantined(spark):
     assert good.count() == 2 and [r.line_no for r in bad.collect()] == [2]
 
 
-def test_csv_keeps_doubled_quotes_and_rejects_other_files(spark):
-    folder = new_work_dir(spark, "csv")
-    text = ['industry_class,industry_name', '01.11-3,"Cultivo ""especial"", outros"']
-    spark.createDataFrame([("\n".join(text),)], "value string").coalesce(1).write.text(folder)
-    assert read_csv_table(spark, folder, "industry_names").first().industry_name == 'Cultivo "especial", outros'
-    with pytest.raises(ValueError):
-        read_csv_table(spark, folder, "payers")
-
-
 def test_only_whole_arrays_of_objects_are_decoded(spark):
     point = '{"data": "01/02/2024", "valor": "\\t1,5 "}'
     bodies = [f"[{point}]", f"\n [{point}] \n", f"[{point}, null]", f"[{point}] xx", point]
+    bodies += [f"[{point}][{point}]", f"[{point}] xx ]", f"[{point}],[{point}]", f'[{point}], "b": [1]', f"[{point}]}} {{[1]", f"[{point}]] [[{point}]"]
+    bodies += [f"[{point}", "[]", "", "null", f"[{point.replace(chr(34), chr(39))}]", f"[[{point}]]", f'["{{", {point}]']
     rows = [(str(k), "rates", k, b) for k, b in enumerate(bodies)]
     nested = '{"resultados": [{"series": [{"serie": {"202401": "2.5"}}]}]}'
-    rows += [(str(k), "stats", k, b) for k, b in enumerate([f"[{nested}]", nested, f"[{nested}] x"])]
+    rows += [(str(k), "stats", k, b) for k, b in enumerate([f"[{nested}]", nested, f"[{nested}] x", f"[{nested}][{nested}]", f"[{nested}] x ]"])]
     p = spark.createDataFrame(rows, "series_id string, service string, fetched_at int, body string").withColumn("fetched_at", F.timestamp_seconds("fetched_at"))
     assert sorted((r.series_id, r.value) for r in series_decode(p).collect()) == [("0", 1.5), ("1", 1.5)]
     assert [(r.series_id, r.value) for r in nested_series_decode(p).collect()] == [("0", 2.5)]

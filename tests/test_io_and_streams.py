@@ -119,7 +119,8 @@ def test_feed_ingest_and_totals_survive_restart(spark):
 
 
 def test_csv_tables_accept_portuguese_headers(spark, data_dir):
-    from receivo.sources.tables import Inputs, read_csv_table
+    from receivo.sources.csv_files import read_csv_files
+    from receivo.sources.tables import Inputs
 
     payers = Inputs(spark, f"{data_dir}/sf0.001").payers
     portuguese = {
@@ -134,6 +135,6 @@ def test_csv_tables_accept_portuguese_headers(spark, data_dir):
     payers.select(*[F.col(c).alias(portuguese.get(c, c)) for c in payers.columns]).write.option("header", True).option(
         "ignoreTrailingWhiteSpace", False
     ).option("ignoreLeadingWhiteSpace", False).csv(out)
-    back = read_csv_table(spark, out, "payers")
+    back = read_csv_files(spark, out, "payers").rows
     assert back.schema == payers.schema
     assert back.exceptAll(payers).isEmpty() and payers.exceptAll(back).isEmpty()
