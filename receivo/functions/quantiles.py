@@ -1,19 +1,10 @@
-"""Exact interpolated quantiles without holding a whole column in one task.
+"""Exact interpolated quantiles without holding a column in one task.
 
 Spark's exact `percentile` merges every distinct value of a group in one
-aggregation buffer. Here a mergeable approximate sketch (bounded size, rank
-error at most n / accuracy) first brackets each wanted rank between two
-values; then only the count of values below the bracket and the distinct
-values inside it are needed, which is a few times n / accuracy rows per
-group, however large the group. Groups no larger than `accuracy` take their
-whole range as the bracket. The result is the same linear interpolation at
-position p * (n - 1) that pandas, NumPy and SQL `quantile_cont` use.
-
-Why the bracket holds the wanted ranks k = floor(p (n - 1)) and k + 1: the
-sketch returns, for a fraction q, a value whose rank is within n / accuracy
-of q n. Asking for q = p - 3 / accuracy gives a rank at most p n - 2 n / accuracy,
-which is at most k once n > accuracy; q = p + 3 / accuracy symmetrically gives
-a rank at least k + 1. Smaller groups use their exact minimum and maximum.
+aggregation buffer. Here equal values are counted first, the counts are sorted
+over all tasks, and each task finds the wanted ranks among its own values, given
+how many values of the group come before. The interpolation at position
+p * (n - 1) is the one of pandas, NumPy and SQL `quantile_cont`.
 """
 
 from __future__ import annotations
@@ -22,74 +13,46 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def exact_percentiles(
-    df: DataFrame, value_col: str, probs: list[float], group_cols: list[str] | tuple = (), accuracy: int = 10000
-) -> DataFrame:
+def exact_percentiles(df: DataFrame, value_col: str, probs: list[float], group_cols: list[str] | tuple = ()) -> DataFrame:
     """One row per group: the group columns, `n` (non-null values) and `quantiles`,
-    an array with the quantile of each of `probs` (null when n is 0)."""
+    an array with the quantile of each of `probs`. Groups without a value have no row."""
     keys = list(group_cols)
-    vals = df.select(*keys, F.col(value_col).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    margin = 3.0 / accuracy
-    lo_ps = [max(0.0, p - margin) for p in probs]
-    hi_ps = [min(1.0, p + margin) for p in probs]
-    stats = vals.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min("_v").alias("_min"),
-        F.max("_v").alias("_max"),
-        F.percentile_approx("_v", lo_ps, accuracy).alias("_lo"),
-        F.percentile_approx("_v", hi_ps, accuracy).alias("_hi"),
-    )
-    small = F.col("_n") <= accuracy
-    brackets = stats.select(
-        *keys,
-        "_n",
-        F.posexplode(F.array(*[F.lit(float(p)) for p in probs])).alias("_i", "_p"),
-        "_lo",
-        "_hi",
-        "_min",
-        "_max",
-    ).select(
-        *keys,
-        "_n",
-        "_i",
-        "_p",
-        F.when(small, F.col("_min")).otherwise(F.col("_lo")[F.col("_i")]).alias("_lo"),
-        F.when(small, F.col("_max")).otherwise(F.col("_hi")[F.col("_i")]).alias("_hi"),
-        F.floor(F.col("_p") * (F.col("_n") - 1)).alias("_k"),
-    )
-    joined = vals.join(brackets, keys) if keys else vals.crossJoin(F.broadcast(brackets))
-    part = keys + ["_i"]
-    below = joined.groupBy(*part).agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"))
-    inside = (
-        joined.where(F.col("_v").between(F.col("_lo"), F.col("_hi")))
-        .groupBy(*part, "_v")
-        .agg(F.count(F.lit(1)).alias("_c"))
-    )
-    # distinct in-bracket values, bounded per (group, probability)
-    w = Window.partitionBy(*part).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = inside.withColumn("_cum", F.sum("_c").over(w)).join(below, part).join(brackets, part)
-    first = F.col("_below") + F.col("_cum") - F.col("_c")
-    last = F.col("_below") + F.col("_cum") - 1
-    k1 = F.least(F.col("_k") + 1, F.col("_n") - 1)
-    picked = ranked.groupBy(*part).agg(
-        F.max(F.when((first <= F.col("_k")) & (last >= F.col("_k")), F.col("_v"))).alias("_a"),
-        F.max(F.when((first <= k1) & (last >= k1), F.col("_v"))).alias("_b"),
-        F.first("_p").alias("_p"),
-        F.first("_n").alias("_n"),
-        F.first("_k").alias("_k"),
-    )
-    frac = F.col("_p") * (F.col("_n") - 1) - F.col("_k")
-    q = picked.select(*part, "_n", (F.col("_a") + (F.col("_b") - F.col("_a")) * frac).alias("_q"))
-    per_group = q.groupBy(*keys).agg(
-        F.first("_n").alias("n"),
-        F.array_sort(F.collect_list(F.struct("_i", "_q"))).alias("_qs"),
-    )
-    return per_group.select(*keys, "n", F.transform("_qs", lambda s: s["_q"]).alias("quantiles"))
-
-
-def exact_percentile(df: DataFrame, value_col: str, p: float, accuracy: int = 10000) -> DataFrame:
+    values = df.select(*keys, F.col(value_col).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    counts = values.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    # Checkpointed, so that sums and ranks below see the very same partitions.
+    counts = counts.repartitionByRange(*keys, "_v").withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+
+    # One row per group and partition that holds some of it.
+    whole = Window.partitionBy(*keys)
+    before = whole.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sums = counts.groupBy(*keys, "_part").agg(F.sum("_c").alias("_s"))
+    sums = sums.select(*keys, "_part", F.sum("_s").over(whole).alias("_n"), F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_before"))
+
+    same = F.col("l._part") == F.col("r._part")
+    for k in keys:
+        same &= F.col(f"l.{k}").eqNullSafe(F.col(f"r.{k}"))
+    placed = counts.alias("l").join(sums.alias("r"), same).select("l.*", "_n", "_before")
+    upto = Window.partitionBy("_part", *keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = placed.withColumn("_end", F.col("_before") + F.sum("_c").over(upto))
+
+    def at(rank):
+        return F.max(F.when((rank >= F.col("_end") - F.col("_c")) & (rank < F.col("_end")), F.col("_v")))
+
+    picked = []
+    for k, p in enumerate(probs):
+        rank = F.floor(F.lit(float(p)) * (F.col("_n") - 1))
+        picked += [at(rank).alias(f"_a{k}"), at(F.least(rank + 1, F.col("_n") - 1)).alias(f"_b{k}")]
+    found = placed.groupBy(*keys).agg(F.max("_n").alias("n"), *picked)
+    quantiles = []
+    for k, p in enumerate(probs):
+        place = F.lit(float(p)) * (F.col("n") - 1)
+        quantiles.append(F.col(f"_a{k}") + (F.col(f"_b{k}") - F.col(f"_a{k}")) * (place - F.floor(place)))
+    return found.where(F.col("n").isNotNull()).select(*keys, "n", F.array(*quantiles).alias("quantiles"))
+
+
+def exact_percentile(df: DataFrame, value_col: str, p: float) -> DataFrame:
     """One row: `n` and `q`, the interpolated quantile p of a column (null without values)."""
-    r = exact_percentiles(df, value_col, [p], (), accuracy)
+    r = exact_percentiles(df, value_col, [p])
     return r.agg(F.max("n").alias("n"), F.max(F.get("quantiles", 0)).alias("q")).select(
         F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "q"
     )
