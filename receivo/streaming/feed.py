@@ -21,12 +21,14 @@ from receivo.sources.schemas import SLIPS
 from receivo.sources.sinks import merge_keyed, read_keyed
 
 
-def slip_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+# Files of a micro-batch, so that a first run takes a backlog in steps.
+FILES_PER_TRIGGER = 1000
+
+
+def slip_stream(spark: SparkSession, source: str, max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """The slip feed as a stream. `source` is a folder of slip files, or one file
     (then only that file name is picked up in its folder)."""
-    reader = spark.readStream.schema(SLIPS)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(SLIPS).option("maxFilesPerTrigger", max_files_per_trigger)
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(source)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

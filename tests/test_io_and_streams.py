@@ -29,16 +29,41 @@ def test_keyed_merge_upserts_and_is_idempotent(spark):
     assert got == [("a", 1), ("b", 5), ("c", 3)]
 
 
-def test_uncommitted_snapshot_is_ignored(spark):
+def test_unfinished_merge_is_ignored(spark):
     path = os.path.join(_fresh(), "t")
     sinks.merge_keyed(spark, path, spark.createDataFrame([("a", 1)], "k string, v int"), ["k"])
-    # a merge that died before committing leaves a folder without its marker
-    os.makedirs(os.path.join(path, "v=00000002"))
-    assert sinks.committed_versions(spark, path) == [1]
-    sinks.merge_keyed(spark, path, spark.createDataFrame([("b", 2)], "k string, v int"), ["k"])
+    # a merge that died before committing leaves rows that no snapshot names, or a draft of one
+    spark.createDataFrame([("z", 9)], "k string, v int").write.parquet(f"{path}/data/dead/key_bucket=0")
+    with open(f"{path}/snapshots/.draft", "w") as f:
+        f.write('{"number": 7')
+    assert sinks.merge_keyed(spark, path, spark.createDataFrame([("b", 2)], "k string, v int"), ["k"]) == 2
     assert sorted(tuple(r) for r in sinks.read_keyed(spark, path).collect()) == [("a", 1), ("b", 2)]
 
 
+def test_merge_rewrites_only_the_buckets_of_its_keys(spark):
+    path = os.path.join(_fresh(), "t")
+    rows = spark.range(500).selectExpr("cast(id as string) as k", "0 as v")
+    sinks.merge_keyed(spark, path, rows, ["k"], buckets=8)
+    before = sinks.snapshot(spark, path)
+    sinks.merge_keyed(spark, path, spark.createDataFrame([("17", 5), ("new", 6)], "k string, v int"), ["k"], buckets=3)
+    after = sinks.snapshot(spark, path)
+    moved = [b for b in after.folders if after.folders[b] != before.folders[b]]
+    assert len(before.folders) == after.buckets == 8 and 1 <= len(moved) <= 2
+    assert before.rows(spark, path).count() == 500
+    got = {r.k: r.v for r in sinks.read_keyed(spark, path).collect()}
+    assert got == {str(i): 5 * (i == 17) for i in range(500)} | {"new": 6}
+
+
+def test_empty_keyed_table(spark):
+    path = os.path.join(_fresh(), "t")
+    assert sinks.read_keyed(spark, path) is None
+    none = spark.createDataFrame([], "k string, v int")
+    sinks.merge_keyed(spark, path, none, ["k"])
+    assert sinks.read_keyed(spark, path).schema == none.schema and sinks.read_keyed(spark, path).count() == 0
+    sinks.merge_keyed(spark, path, spark.createDataFrame([("a", 1), (None, 2)], "k string, v int"), ["k"])
+    assert sinks.read_keyed(spark, path).count() == 2
+
+
 def test_locale_csv_round_trip(spark):
     df = spark.createDataFrame([("p1", 12.5, 3), ("p2", 1234567.25, None)], "payer_id string, dup_pct double, n bigint")
     out = os.path.join(_fresh(), "csv")
