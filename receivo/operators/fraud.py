@@ -273,10 +273,10 @@ def fraud_stats(slips: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame
     )
 
 
-def top_duplicate_payers(slips: DataFrame, n: int = 15) -> DataFrame:
+def top_duplicate_payers(slips: DataFrame, n: int = 15, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
     """The `n` payers with the highest duplicate share among those with any duplicate."""
     order = [F.desc("dup_share"), F.asc("payer_id")]
-    top = payer_duplicate_profile(slips).where(F.col("dup_share") > 0).orderBy(*order).limit(n)
+    top = payer_duplicate_profile(slips, cfg).where(F.col("dup_share") > 0).orderBy(*order).limit(n)
     return top.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
         "payer_id",

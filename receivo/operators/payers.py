@@ -16,26 +16,25 @@ REGISTRY_COLUMNS = tuple(f.name for f in PAYERS.fields)
 
 
 def _with_activity(payers: DataFrame, slips: DataFrame, cfg: RiskConfig) -> DataFrame:
-    """Distinct registry rows left-joined to the per-payer slip aggregate.
+    return with_activity(payers, payer_activity(slips, cfg))
+
+
+def with_activity(payers: DataFrame, activity: DataFrame) -> DataFrame:
+    """Distinct registry rows left-joined to the per-payer slip aggregate, with the label.
 
     Both sides are payer-sized and keyed by payer_id, so this is one
     co-partitioned join; unregistered payers drop out here.
     """
-    act = payer_activity(slips, cfg).withColumn("_has_slips", F.lit(1))
-    return registry(payers).join(act, "payer_id", "left").withColumn(
-        "no_history", F.when(F.col("_has_slips").isNull(), 1).otherwise(0)
-    )
+    defaults = F.coalesce(F.col("n_defaults"), F.lit(0)).cast("bigint")
+    joined = registry(payers).join(activity.withColumn("_has_slips", F.lit(1)), "payer_id", "left")
+    return joined.withColumns(
+        {"no_history": F.when(F.col("_has_slips").isNull(), 1).otherwise(0), "n_defaults": defaults, "target": F.when(defaults == 0, 1).otherwise(0)}
+    ).drop("_has_slips")
 
 
 def payer_label(payers: DataFrame, slips: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
     """Good (1) when none of the payer's slips defaulted, which includes payers without slips."""
-    joined = _with_activity(payers, slips, cfg)
-    n_defaults = F.coalesce(F.col("n_defaults"), F.lit(0)).cast("bigint")
-    return joined.select(
-        "payer_id",
-        n_defaults.alias("n_defaults"),
-        F.when(n_defaults == 0, 1).otherwise(0).alias("target"),
-    )
+    return _with_activity(payers, slips, cfg).select("payer_id", "n_defaults", "target")
 
 
 def payer_master(payers: DataFrame, slips: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -49,9 +48,7 @@ def payer_master(payers: DataFrame, slips: DataFrame, cfg: RiskConfig = DEFAULT_
 
 def master_with_label(payers: DataFrame, slips: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
     """The master table plus n_defaults and target, from the same single aggregation."""
-    joined = _with_activity(payers, slips, cfg)
-    n_defaults = F.coalesce(F.col("n_defaults"), F.lit(0)).cast("bigint")
-    return joined.select(
+    return _with_activity(payers, slips, cfg).select(
         *REGISTRY_COLUMNS,
         *FEATURE_COLUMNS,
         "dup_share",
@@ -60,8 +57,8 @@ def master_with_label(payers: DataFrame, slips: DataFrame, cfg: RiskConfig = DEF
         "reason",
         "n_dup_any",
         "no_history",
-        n_defaults.alias("n_defaults"),
-        F.when(n_defaults == 0, 1).otherwise(0).alias("target"),
+        "n_defaults",
+        "target",
     )
 
 

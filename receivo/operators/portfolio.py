@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from receivo.config import DEFAULT_CONFIG, RiskConfig
 from receivo.functions.columns import iso_date, money_sum, round_half_even, salted_when_null, verdict
-from receivo.operators.fraud import fraud_stats, payer_duplicate_profile
+from receivo.operators.fraud import fraud_stats
 from receivo.operators.ranking import top_ranked
 from receivo.operators.registry import registry
 
@@ -127,8 +127,9 @@ def portfolio_coverage(scored: DataFrame, candidates: DataFrame) -> DataFrame:
     )
 
 
-def portfolio_kpis(scored: DataFrame, slips: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Headline figures of the scored registry (nothing rounded)."""
+def portfolio_kpis(scored: DataFrame, activity: DataFrame) -> DataFrame:
+    """Headline figures of the scored registry (nothing rounded), and the suspects among
+    all payers of the slip history, of which `activity` has a row each."""
     k = scored.agg(
         F.count(F.lit(1)).alias("n_payers"),
         F.count_if(F.col("rating") == "A").alias("n_a"),
@@ -140,7 +141,7 @@ def portfolio_kpis(scored: DataFrame, slips: DataFrame, cfg: RiskConfig = DEFAUL
         (100.0 * F.avg(F.col("rating").isin("D", "E").cast("int"))).alias("pct_de"),
         (100.0 * F.avg("fraud_flag")).alias("pct_fraud"),
     )
-    suspects = payer_duplicate_profile(slips, cfg).agg(
+    suspects = activity.agg(
         F.coalesce(F.sum("fraud_flag"), F.lit(0)).cast("bigint").alias("n_suspects")
     )
     return k.crossJoin(suspects).select(

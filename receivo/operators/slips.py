@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from receivo.functions.columns import defaulted, iso_date
@@ -96,8 +96,8 @@ def settlement_mix(slips: DataFrame) -> DataFrame:
         .groupBy("settlement_type")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    # one row per distinct type: the total is a small window over the aggregate
-    total = F.sum("n").over(Window.partitionBy())
-    return counts.select("settlement_type", "n", (F.col("n") / total).alias("share")).orderBy(
+    # free text may have very many types, so only their total goes to every task
+    total = counts.agg(F.sum("n").alias("_total"))
+    return counts.crossJoin(F.broadcast(total)).select("settlement_type", "n", (F.col("n") / F.col("_total")).alias("share")).orderBy(
         F.desc("n"), "settlement_type"
     )

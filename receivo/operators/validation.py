@@ -98,6 +98,13 @@ def _quarantine(flagged: DataFrame, checks, keep, repeats: DataFrame, repeat_che
     return per_row.unionByName(copies)
 
 
+def quarantined_counts(quarantine: DataFrame, checks: tuple[str, ...]) -> DataFrame:
+    """Failing rows per check from a written quarantine; checks without one have 0."""
+    counts = quarantine.groupBy("check_name").agg(F.sum("n_rows").alias("n_rows"))
+    every = quarantine.sparkSession.createDataFrame([(c,) for c in checks], "check_name string")
+    return every.join(counts, "check_name", "left").select("check_name", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"))
+
+
 def registry_validation(payers: DataFrame) -> DataFrame:
     """Rows failing each registry check, repeats included; every check listed."""
     return _counts(registry_checks(payers), ROW_REGISTRY_CHECKS, _repeats(payers, ["payer_id"]), "repeated_row")

@@ -76,24 +76,24 @@ def top_duplicate_groups(spark, base_dir):
     return fraud.top_duplicate_groups(_in(spark, base_dir).slips)
 
 
-def payer_duplicate_profile(spark, base_dir):
-    return fraud.payer_duplicate_profile(_in(spark, base_dir).slips)
+def payer_duplicate_profile(spark, base_dir, cfg: RiskConfig = DEFAULT_CONFIG):
+    return fraud.payer_duplicate_profile(_in(spark, base_dir).slips, cfg)
 
 
-def fraud_stats(spark, base_dir):
-    return fraud.fraud_stats(_in(spark, base_dir).slips)
+def fraud_stats(spark, base_dir, cfg: RiskConfig = DEFAULT_CONFIG):
+    return fraud.fraud_stats(_in(spark, base_dir).slips, cfg)
 
 
-def top_duplicate_payers(spark, base_dir):
-    return fraud.top_duplicate_payers(_in(spark, base_dir).slips)
+def top_duplicate_payers(spark, base_dir, cfg: RiskConfig = DEFAULT_CONFIG):
+    return fraud.top_duplicate_payers(_in(spark, base_dir).slips, cfg=cfg)
 
 
-def suspect_list(spark, base_dir):
-    return fraud.suspect_list(_in(spark, base_dir).slips)
+def suspect_list(spark, base_dir, cfg: RiskConfig = DEFAULT_CONFIG):
+    return fraud.suspect_list(_in(spark, base_dir).slips, cfg)
 
 
-def issuer_risk_summary(spark, base_dir):
-    return fraud.issuer_risk_summary(_in(spark, base_dir).slips)
+def issuer_risk_summary(spark, base_dir, cfg: RiskConfig = DEFAULT_CONFIG):
+    return fraud.issuer_risk_summary(_in(spark, base_dir).slips, cfg)
 
 
 def approx_distinct_issuers(spark, base_dir):
@@ -191,7 +191,7 @@ def registry_validation(spark, base_dir):
     out = new_work_dir(spark, "registry_validation")
     validation.registry_quarantine(p).write.mode("errorifexists").parquet(f"{out}/quarantine")
     validation.clean_registry(p).write.mode("errorifexists").parquet(f"{out}/clean")
-    return validation.registry_validation(p)
+    return validation.quarantined_counts(spark.read.parquet(f"{out}/quarantine"), (*validation.ROW_REGISTRY_CHECKS, "repeated_row"))
 
 
 def slip_validation(spark, base_dir):
@@ -199,7 +199,7 @@ def slip_validation(spark, base_dir):
     i = _in(spark, base_dir)
     out = new_work_dir(spark, "slip_validation")
     validation.slip_quarantine(i.slips, i.payers).write.mode("errorifexists").parquet(f"{out}/quarantine")
-    return validation.slip_validation(i.slips, i.payers)
+    return validation.quarantined_counts(spark.read.parquet(f"{out}/quarantine"), (*validation.ROW_SLIP_CHECKS, "exact_redelivery"))
 
 
 # ------------------------------------------------------------------ profiles
@@ -357,14 +357,18 @@ def boosted_model(spark, base_dir):
 _RUNS: dict = {}
 
 
-def _run(spark, base_dir, cfg: RiskConfig = DEFAULT_CONFIG):
-    labelled = _labelled(spark, base_dir).select("payer_id", "target", *MODEL_FEATURES)
+def _run(spark, base_dir, cfg: RiskConfig = DEFAULT_CONFIG, labelled: DataFrame | None = None):
+    """The models trained on `labelled`, by default the payers of the input folder."""
+    if labelled is None:
+        labelled = _labelled(spark, base_dir)
+    # written out, since both the stamp and the training read it
+    labelled = labelled.select("payer_id", "target", *MODEL_FEATURES).checkpoint(eager=True)
     # the rows themselves are part of the key, so changed inputs are trained on anew
     stamp = labelled.agg(F.count("*"), F.sum(F.xxhash64(*labelled.columns).cast("decimal(38,0)"))).first()
     key = (id(spark), tuple(stamp), cfg)
     run = _RUNS.get(key)
     if run is None:
-        run = models.train_models(_labelled(spark, base_dir), cfg.models)
+        run = models.train_models(labelled, cfg.models)
         _RUNS.clear()
         _RUNS[key] = run
     return run
@@ -416,8 +420,12 @@ def portfolio_coverage(spark, base_dir):
     return portfolio.portfolio_coverage(_scored(spark, base_dir), _in(spark, base_dir).candidates)
 
 
-def portfolio_kpis(spark, base_dir):
-    return portfolio.portfolio_kpis(_scored(spark, base_dir), _in(spark, base_dir).slips)
+def portfolio_kpis(spark, base_dir, cfg: RiskConfig = DEFAULT_CONFIG):
+    """Scores and suspects both come from one aggregate of the slips per payer."""
+    i = _in(spark, base_dir)
+    activity = fraud.payer_activity(i.slips, cfg).checkpoint(eager=True)
+    scored = registry.with_score(payers.with_activity(i.payers, activity), cfg)
+    return portfolio.portfolio_kpis(scored, activity)
 
 
 def portfolio_verdict(spark, base_dir):
@@ -497,6 +505,11 @@ def csv_assessment(spark, folder, cfg: RiskConfig = DEFAULT_CONFIG):
 # ------------------------------------------------------------------ exports
 
 
+def _by_score():
+    return [F.desc("score"), "payer_id"]
+
+
+
 def export_suspects(spark, base_dir):
     """Suspect payers with their duplicate profile, as a ';' CSV with decimal commas."""
     prof = fraud.payer_duplicate_profile(_in(spark, base_dir).slips).where(F.col("fraud_flag") == 1)
@@ -512,9 +525,8 @@ def export_suspects(spark, base_dir):
     ).select("*", (F.col("_pm") / 10.0).alias("dup_pct")).drop("_pm")
     out = out.select(
         "payer_id", "n_slips", "n_dup_id", "n_dup_content", "n_dup_any", "n_issuers", "dup_pct", "reason"
-    ).orderBy(F.desc("dup_pct"), "payer_id")
-    sinks.write_csv(out, new_work_dir(spark, "export_suspects"), sep=";", decimal_comma=True)
-    return out
+    )
+    return sinks.export_csv(out, new_work_dir(spark, "export_suspects"), [F.desc("dup_pct"), "payer_id"], sep=";", decimal_comma=True)
 
 
 def export_known_payers(spark, base_dir):
@@ -533,9 +545,8 @@ def export_known_payers(spark, base_dir):
         "fraud_flag",
         "payer_liquidity_1m",
         (F.rint(F.col("exposure") * 100.0) / 100.0).alias("exposure"),
-    ).orderBy(F.desc("score"), "payer_id")
-    sinks.write_csv(out, new_work_dir(spark, "export_known_payers"), sep=";", decimal_comma=True)
-    return out
+    )
+    return sinks.export_csv(out, new_work_dir(spark, "export_known_payers"), _by_score(), sep=";", decimal_comma=True)
 
 
 def export_divergent(spark, base_dir):
@@ -561,10 +572,8 @@ def export_divergent(spark, base_dir):
             "low_score_high_prob",
             reason.alias("reason"),
         )
-        .orderBy(F.desc("score"), "payer_id")
     )
-    sinks.write_csv(out, new_work_dir(spark, "export_divergent"), sep=";", decimal_comma=True)
-    return out
+    return sinks.export_csv(out, new_work_dir(spark, "export_divergent"), _by_score(), sep=";", decimal_comma=True)
 
 
 def export_no_history(spark, base_dir):
@@ -580,18 +589,16 @@ def export_no_history(spark, base_dir):
         "quantity_score",
         "payer_liquidity_1m",
         "fraud_flag",
-    ).orderBy(F.desc("score"), "payer_id")
-    sinks.write_csv(out, new_work_dir(spark, "export_no_history"), sep=";", decimal_comma=True, title_case=True)
-    return out
+    )
+    return sinks.export_csv(out, new_work_dir(spark, "export_no_history"), _by_score(), sep=";", decimal_comma=True, title_case=True)
 
 
 def export_ranking(spark, base_dir):
     """Every scored payer in rank order, as a plain comma-separated CSV."""
     out = _scored(spark, base_dir).select(
         "payer_id", "state", "industry_code", "score", "rating", "target"
-    ).orderBy(F.desc("score"), "payer_id")
-    sinks.write_csv(out, new_work_dir(spark, "export_ranking"))
-    return out
+    )
+    return sinks.export_csv(out, new_work_dir(spark, "export_ranking"), _by_score())
 
 
 # ------------------------------------------------------------------ macro
@@ -733,7 +740,7 @@ def full_assessment(spark, base_dir, cfg: RiskConfig = DEFAULT_CONFIG):
     scored = payers.scored_master(i.payers, i.slips, cfg)
     scored.write.mode("errorifexists").parquet(f"{out}/payers")
     scored = spark.read.parquet(f"{out}/payers")
-    run = _run(spark, base_dir, cfg)
+    run = _run(spark, base_dir, cfg, scored)
     models.model_rows(run).write.mode("errorifexists").parquet(f"{out}/models")
     prob = models.ml_probability(run, scored)
     profiling.industry_profile(scored, i.industry_names, i.payers).write.mode("errorifexists").parquet(f"{out}/industries")
@@ -742,6 +749,15 @@ def full_assessment(spark, base_dir, cfg: RiskConfig = DEFAULT_CONFIG):
     return spark.read.parquet(f"{out}/result")
 
 
+def _selection(i: Inputs, pattern, states, industries, from_date, to_date) -> tuple[DataFrame, DataFrame]:
+    """The registry rows of the payers that a user's filters keep, and the slips issued in the range.
+
+    Slips of other payers stay, since they still count when duplicates are marked.
+    """
+    kept = payers.active_payers(i.payers, i.slips, pattern, states, industries, from_date, to_date)
+    return i.payers.join(kept.select("payer_id"), "payer_id", "left_semi"), slips.issue_date_filter(i.slips, from_date, to_date)
+
+
 def filtered_assessment(
     spark,
     base_dir,
@@ -762,16 +778,39 @@ def filtered_assessment(
     """
     model_cfg = replace(DEFAULT_CONFIG.models, test_share=test_share, forest_trees=trees)
     cfg = replace(DEFAULT_CONFIG, dup_share_threshold=dup_share_threshold, issuer_threshold=issuer_threshold, models=model_cfg)
-    i = _in(spark, base_dir)
-    kept = payers.active_payers(i.payers, i.slips, pattern, states, industries, from_date, to_date)
-    chosen = i.payers.join(kept.select("payer_id"), "payer_id", "left_semi")
-    scored = payers.scored_master(chosen, slips.issue_date_filter(i.slips, from_date, to_date), cfg).checkpoint(eager=True)
+    chosen, history = _selection(_in(spark, base_dir), pattern, states, industries, from_date, to_date)
+    scored = payers.scored_master(chosen, history, cfg).checkpoint(eager=True)
     run = models.train_models(scored, cfg.models)
     prob = models.ml_probability(run, scored).select("payer_id", "probability", "divergence")
     columns = ("payer_id", "n_slips", "n_issuers", "dup_share", "fraud_flag", "target", "score", "rating")
     return scored.select(*columns).join(prob, "payer_id")
 
 
+def filtered_portfolio_assessment(
+    spark,
+    base_dir,
+    pattern=None,
+    states=("SP", "RJ"),
+    industries=None,
+    from_date="2023-01-01",
+    to_date="2024-06-30",
+    dup_share_threshold=DEFAULT_CONFIG.dup_share_threshold,
+    issuer_threshold=DEFAULT_CONFIG.issuer_threshold,
+):
+    """The whole portfolio on offer, judged by a selection of payers and issue dates.
+
+    Payers outside the selection count as unregistered, so their slips on offer
+    are new slips; the thresholds hold for those as for the history. Fails with
+    `TooFewPayers` when the selection leaves fewer than 10 payers.
+    """
+    cfg = replace(DEFAULT_CONFIG, dup_share_threshold=dup_share_threshold, issuer_threshold=issuer_threshold)
+    i = _in(spark, base_dir)
+    chosen, history = _selection(i, pattern, states, industries, from_date, to_date)
+    chosen = chosen.checkpoint(eager=True)
+    scored = payers.scored_payers(chosen, history, cfg).checkpoint(eager=True)
+    return portfolio.portfolio_assessment(chosen, history, i.candidates, scored, cfg)
+
+
 def payer_score_drift(spark, base_dir):
     """Merges the scores of two registry deliveries into a keyed table and compares it before and after."""
     i = _in(spark, base_dir)
