@@ -9,7 +9,6 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from receivo.functions.hot_keys import join_per_key
 from receivo.llm.common import bounded_batches, staged
 from receivo.llm.tokenizer_files import SPLIT_PATTERN, rank_encoding, send_file
 
@@ -19,6 +18,8 @@ _PIECE = regex.compile(SPLIT_PATTERN.replace(r"[^\s", r"[^\p{White_Space}").repl
 _UNSURE = 3
 # Longer texts are cut into pieces here: the library's own splitter fails on very long white space.
 _LIBRARY_CHARS = 200_000
+# Copies of a long text that one task joins with its ids.
+COPIES = 1000
 
 
 def piece_starts(chunk: str) -> list[int]:
@@ -126,28 +127,29 @@ def encode(
     `ids_col` and `bytes_col` are replaced, all others stay as they are.
     """
     source = send_file(bounded_batches(docs.sparkSession), ranks_path)
-    inputs = docs.columns
-    is_long = F.coalesce(F.length(text_col) > chunk_chars, F.lit(False))
-    short = docs.where(~is_long)
+    # The input's columns travel in a struct, so that no name of theirs can clash.
+    rows = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
+    is_long = F.coalesce(F.length("text") > chunk_chars, F.lit(False))
+    short = rows.where(~is_long)
     if bytes_col:
-        short = short.withColumn("_both", _round_trip(source)(text_col))
-        short = short.withColumns({ids_col: F.col("_both.ids"), bytes_col: F.col("_both.decoded")})
+        short = short.withColumn("both", _round_trip(source)("text")).select("row", "both.ids", "both.decoded")
     else:
-        short = short.withColumn(ids_col, _encoder(source)(text_col))
-    long = staged(docs.where(is_long).withColumn("_key", F.sha2(text_col, 256)), "long_texts")
-    done = _encode_long(long.select(F.col("_key").alias("key"), F.col(text_col).alias("text")), source, chunk_chars, overlap_chars)
-    done = done.select(F.col("key").alias("_key"), F.col("ids").alias("_ids"))
-    counts = long.groupBy("_key").agg(F.count("*").alias("_n"))
-    done = counts.join(done, "_key", "left")
-    long = join_per_key(long, done, "_key", "_n")
+        short = short.select("row", _encoder(source)("text").alias("ids"))
+    long = staged(rows.where(is_long).withColumn("key", F.sha2("text", 256)), "long_texts")
+    done = _encode_long(long.select("key", "text"), source, chunk_chars, overlap_chars)
+    # The ids of a text with very many copies are sent once for every `COPIES` of them.
+    counts = long.groupBy("key").agg(F.ceil(F.count("*") / COPIES).cast("int").alias("parts"))
+    done = counts.join(done, "key", "left").withColumn("part", F.explode(F.sequence(F.lit(1), "parts"))).drop("parts")
+    part = F.pmod(F.monotonically_increasing_id(), F.coalesce("parts", F.lit(1))).cast("int") + 1
+    long = long.join(counts.where("parts > 1"), "key", "left").withColumn("part", part).join(done, ["key", "part"])
     # Texts that could not be stitched go through the encoder whole, the others as null.
-    rest = _encoder(source)(F.when(F.col("_ids").isNull(), F.col(text_col)))
-    long = long.withColumn(ids_col, F.coalesce("_ids", rest))
+    rest = _encoder(source)(F.when(F.col("ids").isNull(), F.col("text")))
+    long = long.select("row", F.coalesce("ids", rest).alias("ids"))
     if bytes_col:
-        long = long.withColumn(bytes_col, decoder(source)(ids_col))
-    added = [c for c in (ids_col, bytes_col) if c]
-    columns = [c for c in inputs if c not in added] + added
-    return short.select(columns).unionByName(long.select(columns))
+        long = long.withColumn("decoded", decoder(source)("ids"))
+    added = {ids_col: "ids"} | ({bytes_col: "decoded"} if bytes_col else {})
+    every = [F.col("row").getField(c).alias(c) for c in docs.columns if c not in added]
+    return short.unionByName(long).select(*every, *(F.col(c).alias(name) for name, c in added.items()))
 
 
 def decoder(source: Broadcast):

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame, Window
@@ -12,52 +10,50 @@ from pyspark.sql import functions as F
 from receivo.llm.common import bounded_batches
 
 UNKNOWN = "und"
-# Compression levels: short texts give little to go by, so they are searched harder.
-LEVELS = {False: 5, True: 7}
-SHORT_BYTES = 512
+LEVEL = 7
 # Long texts are compressed in blocks, so that the dictionary and not the text's own start is what helps.
 BLOCK_BYTES = 2048
-_LETTER = re.compile(r"[^\W\d_]")
 _BUILT: dict[int, dict] = {}
 
 
 def language_samples(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", texts: int = 999, chars: int = 256) -> dict[str, bytes]:
-    """Per language the starts of at most `texts` texts, `chars` characters each, to be used as a dictionary.
+    """Per language stretches of `chars` characters from at most `texts` texts, to be used as a dictionary.
 
-    The texts are picked by hash, so a table always gives the same ones; equal
-    starts count once. Rows without a language or text are left out.
+    The texts, and the place of the stretch in each, are picked by hash, so a table
+    always gives the same ones; copies count once. Rows without a language or text
+    are left out.
     """
     rows = labelled.where(F.col(lang_col).isNotNull() & (F.length(text_col) > 0))
-    rows = rows.select(F.col(lang_col).alias("lang"), F.left(text_col, F.lit(chars)).alias("start")).withColumn("h", F.xxhash64("start"))
+    place = F.pmod(F.xxhash64(text_col), F.greatest(F.length(text_col) - chars, F.lit(0)) + 1).cast("int") + 1
+    rows = rows.select(F.col(lang_col).alias("lang"), F.substring(text_col, place, F.lit(chars)).alias("part")).withColumn("h", F.xxhash64("part"))
     # Hashes are spread evenly, so this share of their range holds about twice the texts
     # wanted: a common language is cut to size where it is read, not sorted in one task.
     # The result goes to the driver by language, so the languages are few enough to broadcast.
     share = rows.groupBy("lang").agg((2 * texts / F.approx_count_distinct("h")).alias("share"))
     rows = rows.join(F.broadcast(share), "lang").where(F.col("h") / 2.0**64 + 0.5 <= F.col("share")).distinct()
-    pick = F.row_number().over(Window.partitionBy("lang").orderBy("h", "start"))
+    pick = F.row_number().over(Window.partitionBy("lang").orderBy("h", "part"))
     found: dict[str, list[str]] = {}
     for row in rows.withColumn("n", pick).where(F.col("n") <= texts).orderBy("lang", "n").collect():
-        found.setdefault(row.lang, []).append(row.start)
-    return {lang: "\n".join(starts).lower().encode() for lang, starts in found.items()}
+        found.setdefault(row.lang, []).append(row.part)
+    return {lang: "\n".join(parts).lower().encode() for lang, parts in found.items()}
 
 
-def compressors(samples: dict[str, bytes]) -> dict[bool, dict[str, zstandard.ZstdCompressor]]:
-    """For long and for short texts, one compressor per language with its samples as raw dictionary content."""
+def compressors(samples: dict[str, bytes]) -> dict[str, zstandard.ZstdCompressor]:
+    """One compressor per language with its samples as raw dictionary content."""
 
-    def built(sample: bytes, level: int) -> zstandard.ZstdCompressor:
+    def built(sample: bytes) -> zstandard.ZstdCompressor:
         dictionary = zstandard.ZstdCompressionDict(sample, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        dictionary.precompute_compress(level=level)
+        dictionary.precompute_compress(level=LEVEL)
         return zstandard.ZstdCompressor(dict_data=dictionary, write_content_size=False, write_dict_id=False)
 
-    return {short: {lang: built(sample, level) for lang, sample in samples.items()} for short, level in LEVELS.items()}
+    return {lang: built(sample) for lang, sample in samples.items()}
 
 
-def classify(text: str | None, by_length: dict[bool, dict[str, zstandard.ZstdCompressor]]) -> tuple[str, float]:
+def classify(text: str | None, by_language: dict[str, zstandard.ZstdCompressor]) -> tuple[str, float]:
     """The language with the smallest compressed size, and by what share it beats the next."""
-    if not text or not by_length[False] or not _LETTER.search(text):
+    if not text or not by_language or not any(map(str.isalpha, text)):
         return UNKNOWN, 0.0
     raw = text.lower().encode()
-    by_language = by_length[len(raw) <= SHORT_BYTES]
     blocks = [raw[k : k + BLOCK_BYTES] for k in range(0, len(raw), BLOCK_BYTES)]
     sizes = sorted((sum(len(c.compress(b)) for b in blocks), lang) for lang, c in by_language.items())
     margin = 1.0 if len(sizes) == 1 else (sizes[1][0] - sizes[0][0]) / sizes[1][0]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from operator import eq
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,8 @@ _KINDS = [b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b".,;:?'\"()-", b"#$%&*+
 _KIND_OF = sum(k * np.isin(np.arange(256), list(kind)) for k, kind in enumerate(_KINDS, 1))
 # Labelled texts that a model is fitted to, at most.
 TRAINING_TEXTS = 3000
+# Lines of each of them that it learns from, at most: a stretch at a place picked by hash.
+TRAINING_LINES = 256
 LINE_FEATURES = len(_KINDS) + 4
 
 
@@ -127,7 +130,7 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "quality
     """Fit the model to at most `texts` labelled texts, the same ones whenever the table is the same.
 
     Labels are 1 (good) and 0 (bad); rows with a null label are left out. Only
-    the lines' features reach the driver. Without both labels the model gives
+    features of at most `TRAINING_LINES` lines of each reach the driver. Without both labels the model gives
     every text the share of good ones.
     """
     bounded_batches(labelled.sparkSession)
@@ -137,7 +140,9 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "quality
         out = []
         for text in column.to_pylist():
             features, _, count = line_features([text])
-            out.append({"features": features.astype("<f4").tobytes(), "n": int(count[0])})
+            begin = crc32((text or "").encode()) % (max(0, int(count[0]) - TRAINING_LINES) + 1)
+            features = features[begin : begin + TRAINING_LINES]
+            out.append({"features": features.astype("<f4").tobytes(), "n": len(features)})
         return pa.array(out, pa.struct([("features", pa.binary()), ("n", pa.int64())]))
 
     rows = labelled.where(F.col(label_col).isNotNull()).select(F.col(text_col).alias("text"), F.col(label_col).alias("label"))

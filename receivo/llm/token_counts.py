@@ -21,13 +21,9 @@ _SEPARATORS = re.compile("[\x1c-\x1f]")
 _CACHE: dict[str, dict[str, int]] = {}
 
 
-def frequent_words(docs: DataFrame, text_col: str = "text", sample_rows: int = 2000, size: int = 50_000) -> list[str]:
-    """The most frequent words of a few texts.
-
-    They only decide which lengths are sent ahead, never a count, so
-    `sample_rows` texts do, however large the corpus is.
-    """
-    words = docs.select(text_col).limit(sample_rows).select(F.explode(F.split(text_col, r"\s+")).alias("word"))
+def frequent_words(docs: DataFrame, text_col: str = "text", size: int = 50_000) -> list[str]:
+    """The most frequent words of all texts, counted where they are read before any are sent on."""
+    words = docs.select(F.explode(F.split(text_col, r"\s+")).alias("word"))
     top = words.where(F.length("word").between(1, CACHED_CHARS)).groupBy("word").count().orderBy(F.desc("count"), "word")
     return [r.word for r in top.limit(size).collect()]
 
@@ -80,7 +76,7 @@ def token_count(source: Broadcast, frequent: Broadcast):
     return counted
 
 
-def count_tokens(docs: DataFrame, tokenizer_path: str, text_col: str = "text", count_col: str = "n_tokens", sample_rows: int = 2000) -> DataFrame:
+def count_tokens(docs: DataFrame, tokenizer_path: str, text_col: str = "text", count_col: str = "n_tokens") -> DataFrame:
     """Add the number of tokens of each whole text, as the tokenizer in a JSON file gives them.
 
     The tokenizer must drop white space. Lengths of frequent words are
@@ -91,6 +87,6 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, text_col: str = "text", c
     """
     spark = bounded_batches(docs.sparkSession)
     source = send_file(spark, tokenizer_path)
-    words = frequent_words(docs, text_col, sample_rows)
+    words = frequent_words(docs, text_col)
     frequent = spark.sparkContext.broadcast(dict(zip(words, _lengths(json_tokenizer(source), words))) if words else {})
     return docs.withColumn(count_col, token_count(source, frequent)(F.col(text_col)))

@@ -17,11 +17,13 @@ TEXTS = [
 
 @pytest.fixture(scope="module")
 def docs(spark):
-    rows = [(i, t, "clash") for i, t in enumerate(TEXTS + TEXTS[-4:])]
-    return spark.createDataFrame(rows, "doc_id long, text string, n_tokens string").repartition(3)
+    rows = [(i, t, "clash", "x", 1) for i, t in enumerate(TEXTS + TEXTS[-4:])]
+    return spark.createDataFrame(rows, "doc_id long, text string, n_tokens string, key string, ids int").repartition(3)
 
 
-def test_chunked_encoding_and_decoding(spark, docs):
+@pytest.mark.parametrize("copies", [1000, 1])
+def test_chunked_encoding_and_decoding(spark, docs, monkeypatch, copies):
+    monkeypatch.setattr(byte_bpe, "COPIES", copies)
     path = default_path("byte_bpe_multi_50k.tiktoken")
     encoding = rank_encoding(send_file(spark, path))
     for chunk, overlap in ((100, 30), (700, 90), (50_000, 1_000)):
@@ -31,7 +33,7 @@ def test_chunked_encoding_and_decoding(spark, docs):
         for r in rows:
             assert r.again == r.decoded
             assert np.frombuffer(r.token_ids, "<u4").tolist() == encoding.encode_ordinary(r.text or "")
-            assert bytes(r.decoded) == (r.text or "").encode() and r.n_tokens == "clash"
+            assert bytes(r.decoded) == (r.text or "").encode() and (r.n_tokens, r.key, r.ids) == ("clash", "x", 1)
 
 
 def test_very_long_white_space_and_words(spark):
@@ -43,7 +45,7 @@ def test_very_long_white_space_and_words(spark):
 def test_counts_equal_the_library(docs):
     path = default_path("word_bpe_49k.json")
     library = Tokenizer.from_file(path)
-    for r in token_counts.count_tokens(docs, path, sample_rows=5).collect():
+    for r in token_counts.count_tokens(docs, path).collect():
         assert r.n_tokens == len(library.encode(r.text or "", add_special_tokens=False))
     assert token_counts.count_tokens(docs.limit(0), path).count() == 0
 
