@@ -218,5 +218,5 @@ def without_benchmark_passages(docs: DataFrame, items: DataFrame, text_col: str
     key = F.xxhash64(text_col)
     texts = docs.select(key.alias("doc_id"), F.col(text_col).alias("text"))
     hit = contamination(texts, items, window_words=window_words).where("n_hit > 0")
-    hit = staged(hit.select(F.col("id").alias("_text_key")).distinct(), "contaminated_texts")
-    return docs.withColumn("_text_key", key).join(hit, "_text_key", "left_anti").drop("_text_key")
+    hit = staged(hit.select(F.col("id").alias("key")).distinct(), "contaminated_texts")
+    return docs.select(key.alias("key"), F.struct("*").alias("row")).join(hit, "key", "left_anti").select("row.*")
