@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from receivo.config import DEFAULT_CONFIG, MODEL_FEATURES, RiskConfig
 from receivo.operators import fraud, graph, macro, metrics, models, payers, portfolio, profiling, registry, slips
-from receivo.operators import screening, validation
+from receivo.operators import decisions, screening, validation
 from receivo.functions.quantiles import exact_percentiles
 from receivo.session import new_work_dir
 from receivo.sources import sinks, uploads
@@ -484,6 +484,25 @@ def portfolio_assessment(spark, base_dir, cfg: RiskConfig = DEFAULT_CONFIG):
     return portfolio.portfolio_assessment(i.payers, i.slips, i.candidates, scored, cfg)
 
 
+def purchase_selection(spark, base_dir, cfg: RiskConfig = DEFAULT_CONFIG):
+    return decisions.purchase_selection(known_payers(spark, base_dir), cfg)
+
+
+def portfolio_expected_loss(spark, base_dir):
+    i = _in(spark, base_dir)
+    return decisions.expected_loss(registry.credit_score(i.payers), i.slips, i.candidates)
+
+
+def portfolio_sector_risk(spark, base_dir):
+    i = _in(spark, base_dir)
+    sectors, trends = sector_macro_score(spark, base_dir), default_rate_zscore(spark, base_dir)
+    return decisions.sector_risk(registry.industry_classify(i.payers), registry.credit_score(i.payers), i.candidates, sectors, trends)
+
+
+def fraud_threshold_grid(spark, base_dir, share_pcts=range(1, 31), issuer_thresholds=range(2, 31)):
+    return decisions.fraud_threshold_grid(fraud.payer_activity(_in(spark, base_dir).slips), share_pcts, issuer_thresholds)
+
+
 def csv_assessment(spark, folder, cfg: RiskConfig = DEFAULT_CONFIG):
     """Scores the registry straight from delivered CSV files, with each payer's exposure in the portfolio.
 

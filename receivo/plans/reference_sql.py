@@ -735,3 +735,41 @@ SELECT rank, payer_id, n_slips, n_issuers, value,
   CASE WHEN (SELECT sum(face_value) FROM candidates) <> 0
        THEN sum(value) OVER (ORDER BY rank ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) / (SELECT sum(face_value) FROM candidates)
   END AS cum_share FROM r"""
+
+REFERENCE_SQL["purchase_selection"] = (
+    _with(*_ALL)
+    + """, kp AS (SELECT payer_id, coalesce(sum(face_value), 0e0) AS exposure FROM candidates WHERE payer_id IS NOT NULL GROUP BY payer_id),
+k AS (SELECT sp.payer_id, score, rating, fraud_flag, exposure FROM sp JOIN kp USING (payer_id)),
+r AS (SELECT *, row_number() OVER w AS rank, avg(score) OVER w AS mean, avg(CASE WHEN rating IN ('A', 'B') THEN 1e0 ELSE 0e0 END) OVER w AS ab,
+        sum(exposure) OVER w AS exposure_to_here
+      FROM k WHERE fraud_flag IS DISTINCT FROM 1 WINDOW w AS (ORDER BY score DESC, payer_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+l AS (SELECT coalesce(max(rank), 0) AS last FROM r WHERE mean >= 700 AND ab >= 0.5)
+SELECT payer_id, score, rating, fraud_flag, exposure, rank, CASE WHEN rank <= last THEN 1 ELSE 0 END AS selected, exposure_to_here FROM r, l
+UNION ALL SELECT payer_id, score, rating, fraud_flag, exposure, NULL, 0, NULL FROM k WHERE fraud_flag = 1"""
+)
+
+REFERENCE_SQL["portfolio_expected_loss"] = (
+    _with(_REGISTRY, _CAP, _SCORE, _MARKS, _FLAGS)
+    + """, names AS (SELECT unnest(['A', 'B', 'C', 'D', 'E', 'unrated']) AS rating),
+h AS (SELECT coalesce(r.rating, 'unrated') AS rating, coalesce(sum(face_value), 0e0) AS history_value,
+        coalesce(sum(face_value) FILTER (WHERE defaulted = 1), 0e0) AS lost FROM flags f LEFT JOIN rated r USING (payer_id) GROUP BY 1),
+o AS (SELECT coalesce(r.rating, 'unrated') AS rating, count(*) AS n, coalesce(sum(face_value), 0e0) AS exposure
+      FROM candidates c LEFT JOIN rated r USING (payer_id) GROUP BY 1)
+SELECT rating, coalesce(history_value, 0e0) AS history_value, CASE WHEN history_value <> 0 THEN lost / history_value END AS loss_rate,
+  coalesce(n, 0) AS n_offered, coalesce(exposure, 0e0) AS exposure,
+  coalesce(exposure, 0e0) * CASE WHEN history_value <> 0 THEN lost / history_value END AS expected_loss
+FROM names LEFT JOIN h USING (rating) LEFT JOIN o USING (rating)"""
+)
+
+REFERENCE_SQL["fraud_threshold_grid"] = (
+    _with(_MARKS, _FLAGS, _ACTIVITY)
+    + """, value AS (SELECT payer_id, coalesce(sum(face_value), 0e0) AS value, max(defaulted) AS bad FROM flags WHERE payer_id IS NOT NULL GROUP BY payer_id),
+p AS (SELECT dup_share, n_issuers, value, bad FROM prof2 JOIN value USING (payer_id)),
+g AS (SELECT s.share_pct, i.issuer_threshold FROM range(1, 31) s(share_pct), range(2, 31) i(issuer_threshold))
+SELECT CAST(share_pct AS INTEGER) AS share_pct, CAST(issuer_threshold AS INTEGER) AS issuer_threshold,
+  count(*) FILTER (WHERE dup_share >= share_pct / 100) AS n_by_share, count(*) FILTER (WHERE n_issuers >= issuer_threshold) AS n_by_issuers,
+  count(*) FILTER (WHERE dup_share >= share_pct / 100 OR n_issuers >= issuer_threshold) AS n_suspects,
+  count(*) FILTER (WHERE bad = 1 AND (dup_share >= share_pct / 100 OR n_issuers >= issuer_threshold)) AS n_defaulted,
+  coalesce(sum(value) FILTER (WHERE dup_share >= share_pct / 100 OR n_issuers >= issuer_threshold), 0e0) AS suspect_value
+FROM g, p GROUP BY ALL"""
+)
