@@ -1,9 +1,10 @@
-"""Licence notices in texts: found word by word, confirmed by conditional compression."""
+"""Licence notices in texts: ranked by conditional compression, confirmed word by word."""
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_right
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -12,21 +13,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from receivo.llm.common import bounded_batches
-from receivo.llm.license_texts import KEYWORDS, NOTICES, VARIANTS
+from receivo.llm.license_texts import IDENTIFIERS, KEYWORDS, NAMES, NOTICES, TAG, VARIANTS
 
 _KEYWORD = re.compile("|".join(KEYWORDS), re.I)
 _WORD = re.compile(r"\w[\w.-]*\w|\w")
 _VERSION = re.compile(r"\d+\.\d+")
+LEVEL = 9
 _PLAIN = {"write_content_size": False, "write_checksum": False}
 _BUILT: dict = {}
 
 
-def _templates() -> list[tuple[str, list[str], zstandard.ZstdCompressor]]:
-    """Per wording its licence, words and a compressor that has it as raw dictionary."""
+@dataclass(frozen=True)
+class Template:
+    """A wording, a compressor that has it as raw dictionary, and where it counts.
+
+    Names count as a notice if they are a whole line (`line`), and further
+    identifiers if they go on a machine-readable tag (`tag`).
+    """
+
+    license: str
+    words: list[str]
+    compressor: zstandard.ZstdCompressor
+    place: str = ""
+
+    def stands(self, text: str, begin: int, end: int) -> bool:
+        before = text[text.rfind("\n", 0, begin) + 1 : begin]
+        if self.place == "line":
+            after = text[end : end + 1 + text[end:].find("\n")] if "\n" in text[end:] else text[end:]
+            return not _WORD.search(before) and not _WORD.search(after)
+        return not self.place or TAG.lower() in before.lower()
+
+
+def _templates() -> list[Template]:
     if not _BUILT:
-        raw = lambda text: zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        pack = lambda text: zstandard.ZstdCompressor(level=9, dict_data=raw(text.lower()), write_dict_id=False, **_PLAIN)
-        _BUILT["all"] = [(name, _WORD.findall(text.lower()), pack(text)) for name, texts in NOTICES.items() for text in texts]
+
+        def of(name: str, text: str, place: str = "", around: str = "") -> Template:
+            # Too short a dictionary would not be used.
+            raw = zstandard.ZstdCompressionDict((around + text).lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            raw.precompute_compress(level=LEVEL)
+            return Template(name, _WORD.findall(text.lower()), zstandard.ZstdCompressor(dict_data=raw, write_dict_id=False, **_PLAIN), place)
+
+        _BUILT["all"] = [of(name, text) for name, texts in NOTICES.items() for text in texts]
+        _BUILT["all"] += [of(name, text, "line") for name, texts in NAMES.items() for text in texts]
+        _BUILT["all"] += [of(name, f"{also} {i}", "tag", f"{TAG} {i} ") for name, ids in IDENTIFIERS.items() for i in ids for also in ("or", "and")]
     return _BUILT["all"]
 
 
@@ -37,7 +66,7 @@ def blocks(text: str) -> list[list[re.Match]]:
         return []
     words = list(_WORD.finditer(text))
     starts = [w.start() for w in words]
-    reach = max(len(wording) for _, wording, _ in _templates()) * 11 // 10 + 1
+    reach = max(len(t.words) for t in _templates()) * 11 // 10 + 1
     found: list[list[int]] = []
     for hit in hits:
         k = bisect_right(starts, hit)
@@ -71,38 +100,42 @@ def stretches(wording: np.ndarray, words: np.ndarray, most: int) -> list[tuple[i
     return [(int(cost[k] // one), int(n - cost[k] % one), int(k)) for k in np.flatnonzero(cost // one <= most)]
 
 
-def scan(text: str, most_changed: float = 0.1) -> list[dict]:
-    """The notices of a text: first line, licence, size reduction and changed words.
+def ranked(block: str) -> list[tuple[int, Template]]:
+    """The templates that shorten the compressed block, by how much they do; longer wordings first among equals."""
+    raw = block.lower().encode()
+    alone = len(zstandard.ZstdCompressor(level=LEVEL, **_PLAIN).compress(raw))
+    found = [(alone - len(t.compressor.compress(raw)), t) for t in _templates()]
+    return sorted((f for f in found if f[0] > 0), key=lambda f: (-f[0], -len(f[1].words)))
+
 
-    Wordings are looked up in a block word by word, and confirmed if the words
-    found compress better with the wording at hand. At most a share `most_changed` of a
-    wording's words may differ, and none that names the licence. Of wordings that match the same words, the one
-    with the most words in place counts, so each stretch gives one notice.
+def scan(text: str, most_changed: float = 0.1) -> list[dict]:
+    """The notices of a text: first line, licence, bytes saved per byte of its block, and changed words.
+
+    A block is compressed with every wording at hand, and the wordings are tried in
+    the order of what they save. One is confirmed where its words stand in the
+    block: at most a share `most_changed` of them may differ, and none that names
+    the licence. Words that a better wording has taken are not looked at again, so
+    each stretch gives one notice; of licences that save as much, the one with the
+    longer wording counts.
     """
     found = []
-    size = lambda raw, c: len(c.compress(raw))
-    plain = zstandard.ZstdCompressor(level=9, **_PLAIN)
     for block in blocks(text):
         own = [w[0].lower() for w in block]
         number = {w: k for k, w in enumerate(dict.fromkeys(own))}
         words = np.array([number[w] for w in own])
-        confirmed = []
-        for name, wording, c in _templates():
-            most = int(most_changed * len(wording))
-            if sum(w not in number for w in wording) > most:
-                continue
-            for changed, a, b in stretches(np.array([number.get(w, -1) for w in wording]), words, most):
-                if naming_words(own[a:b]) == naming_words(wording):
-                    confirmed.append((2 * changed - len(wording), changed, name, a, b, c))
         taken = np.zeros(len(words), bool)
-        for _, changed, name, a, b, c in sorted(confirmed, key=lambda x: x[:5]):
-            if not taken[a:b].any():
-                part = text[block[a].start() : block[b - 1].end()].lower().encode()
-                gain = 1 - size(part, c) / size(part, plain)
-                if gain > 0:
+        whole = text[block[0].start() : block[-1].end()]
+        for saved, t in ranked(whole):
+            most = int(most_changed * len(t.words))
+            if sum(w not in number for w in t.words) > most:
+                continue
+            places = stretches(np.array([number.get(w, -1) for w in t.words]), words, most)
+            for changed, a, b in sorted(places):
+                begin, end = block[a].start(), block[b - 1].end()
+                if not taken[a:b].any() and naming_words(own[a:b]) == naming_words(t.words) and t.stands(text, begin, end):
                     taken[a:b] = True
-                    line = text.count("\n", 0, block[a].start())
-                    found.append({"line": line, "license": name, "gain": gain, "changed_words": changed})
+                    line = text.count("\n", 0, begin)
+                    found.append({"line": line, "license": t.license, "gain": saved / len(whole.encode()), "changed_words": changed})
     return sorted(found, key=lambda f: (f["line"], f["license"]))
 
 

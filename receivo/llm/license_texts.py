@@ -77,11 +77,31 @@ for _name, (_kind, _version, _date) in _GNU.items():
         _STANDARD[_name] += [_form.format(what=what, kind=_kind, version=_version) for what in ("program", "library")]
 for _name, _texts in _STANDARD.items():
     NOTICES[_name] = NOTICES.get(_name, []) + _texts
-for _name, _texts in NOTICES.items():
-    _texts.append(f"SPDX-License-Identifier: {_name}")
+# Names by which texts refer to a licence, after "under the" or as a heading.
+NAMES = {
+    "AGPL-3.0": ["GNU Affero General Public License v3.0", "AGPL-3.0 License"],
+    "Apache-2.0": ["Apache License 2.0", "Apache License, Version 2.0", "Apache 2.0 License", "Apache-2.0 License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "BSD-2-Clause License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "BSD-3-Clause License"],
+    "GPL-2.0": ["GNU General Public License v2.0", "GPL-2.0 License", "GPLv2"],
+    "GPL-3.0": ["GNU General Public License v3.0", "GPL-3.0 License", "GPLv3"],
+    "ISC": ["ISC License"],
+    "LGPL-3.0": ["GNU Lesser General Public License v3.0", "LGPL-3.0 License"],
+    "MIT": ["MIT License"],
+    "MPL-2.0": ["Mozilla Public License 2.0", "MPL-2.0 License"],
+    "Unlicense": ["Unlicense"],
+}
+for _name, _names in NAMES.items():
+    NOTICES[_name] += [f"under the {n}" for n in _names]
+
+# Identifiers of a licence in machine-readable tags.
+TAG = "SPDX-License-Identifier:"
+IDENTIFIERS = {n: [n, f"{n}-only", f"{n}-or-later"] if "GPL" in n else [n] for n in NOTICES}
+for _name, _identifiers in IDENTIFIERS.items():
+    NOTICES[_name] += [f"{TAG} {i}" for i in _identifiers]
 
 # Words without which no line states a licence.
-KEYWORDS = ["licen[sc]e", r"redistribution\W+and", r"permission\W+(?:is|to)\b", r"public\W+domain", r"cc\W+by", "cc0", r"creative\W+commons"]
+KEYWORDS = ["licen[sc]e", r"redistribution\W+and", r"permission\W+(?:is|to)\b", r"public\W+domain", r"cc\W+by", "cc0", r"creative\W+commons", r"\bgplv"]
 
 # Words that tell licences of one family apart.
 VARIANTS = {"affero", "lesser", "library", "attribution", "attribution-noncommercial", "attribution-sharealike"}
