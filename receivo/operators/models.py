@@ -12,13 +12,21 @@ from __future__ import annotations
 import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
-
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from functools import reduce
+
+from pyspark.ml.classification import (
+    GBTClassificationModel,
+    GBTClassifier,
+    LogisticRegression,
+    LogisticRegressionModel,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from receivo.config import DEFAULT_CONFIG, MODEL_FEATURES, ModelConfig
@@ -216,6 +224,53 @@ def fit_family(train: DataFrame, family: str, cfg: ModelConfig = DEFAULT_CONFIG.
     return FittedModel(family, model, stats)
 
 
+@dataclass
+class Scorer:
+    """A fitted model with the calibration of its outputs: all that scoring new payers needs."""
+
+    fitted: FittedModel
+    calibration: tuple | None  # (slope, intercept) of the Platt sigmoid
+
+    def percent(self, df: DataFrame) -> DataFrame:
+        """Adds `probability` (calibrated, percent, 1 decimal) of a good payer and `ml_scored`;
+        both are 0 when a feature is missing."""
+        complete = F.lit(1)
+        for c in self.fitted.features:
+            complete = F.when(F.col(c).isNotNull(), complete).otherwise(0)
+        if self.calibration is not None:
+            a, b = self.calibration
+            p = F.lit(1.0) / (F.lit(1.0) + F.exp(-(F.lit(a) * F.col("raw") + F.lit(b))))
+        else:
+            p = F.col("p_good")
+        prob = F.when(F.col("ml_scored") == 1, round_half_even(100.0 * p, 1)).otherwise(F.lit(0.0))
+        # the model fills in missing features, so they are looked for first
+        pred = self.fitted.transform(df.withColumn("ml_scored", complete))
+        return pred.select(*df.columns, prob.alias("probability"), "ml_scored")
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model under `path/model` and, as one row in `path/scorer`, its
+        family, imputation, scaling and calibration."""
+        s = self.fitted.stats
+        slope, intercept = self.calibration or (None, None)
+        row = (self.fitted.family, list(self.fitted.features), s.median, s.mean, s.sd, slope, intercept)
+        self.fitted.model.write().save(f"{path}/model")
+        spark.createDataFrame([row], _SCORER).write.parquet(f"{path}/scorer")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Scorer:
+        row = spark.read.schema(_SCORER).parquet(f"{path}/scorer").first()
+        model = _STORED[row.family].load(f"{path}/model")
+        fitted = FittedModel(row.family, model, ScalingStats(row.median, row.mean, row.sd), tuple(row.features))
+        return cls(fitted, None if row.slope is None else (row.slope, row.intercept))
+
+
+_SCORER = (
+    "family string, features array<string>, median map<string,double>, mean map<string,double>, "
+    "sd map<string,double>, slope double, intercept double"
+)
+_STORED = {"logistic": LogisticRegressionModel, "forest": RandomForestClassificationModel, "boosted": GBTClassificationModel}
+
+
 def exact_auc(pred: DataFrame, score_col: str = "p_good") -> float:
     """ROC AUC with ties counting half (no down-sampling of the curve)."""
     ev = BinaryClassificationEvaluator(
@@ -253,12 +308,20 @@ class ModelRun:
     best: str | None = None
     calibration: tuple | None = None  # (slope, intercept) of the Platt sigmoid
 
+    @property
+    def scorer(self) -> Scorer:
+        return Scorer(self.results[self.best].fitted, self.calibration)
+
 
 def training_table(labelled: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG.models) -> DataFrame:
     """Features, label, split and fold per payer, checkpointed so fits and folds
     read one stable copy instead of recomputing the slip aggregation."""
     split = stratified_split(labelled, cfg)
-    data = labelled.select("payer_id", *MODEL_FEATURES).join(split, "payer_id").checkpoint(eager=True)
+    return _stable_rows(labelled.select("payer_id", *MODEL_FEATURES).join(split, "payer_id"), cfg)
+
+
+def _stable_rows(data: DataFrame, cfg: ModelConfig) -> DataFrame:
+    data = data.checkpoint(eager=True)
     # learners run one task per partition per iteration, and forests draw rows by
     # partition: the rows alone decide the partitions and their order, so a seed
     # gives the same model on any cluster
@@ -372,21 +435,65 @@ def feature_importance(run: ModelRun) -> DataFrame:
 def ml_probability(run: ModelRun, scored: DataFrame) -> DataFrame:
     """Calibrated probability (percent, 1 decimal) that each registered payer is good;
     exactly 0 when a feature is missing, with the divergence against the score."""
-    fitted = run.results[run.best].fitted
-    complete = F.lit(True)
-    for c in MODEL_FEATURES:
-        complete = complete & F.col(c).isNotNull()
-    pred = fitted.transform(scored.select("payer_id", "score", *MODEL_FEATURES))
-    if run.calibration is not None:
-        a, b = run.calibration
-        p = F.lit(1.0) / (F.lit(1.0) + F.exp(-(F.lit(a) * F.col("raw") + F.lit(b))))
-    else:
-        p = F.col("p_good")
-    prob = F.when(complete, round_half_even(100.0 * p, 1)).otherwise(F.lit(0.0))
+    return with_divergence(run.scorer.percent(scored.select("payer_id", "score", *MODEL_FEATURES)))
+
+
+def with_divergence(opinion: DataFrame) -> DataFrame:
+    """Id, score, probability and whether the two contradict each other."""
     s = F.col("score")
-    out = pred.select("payer_id", "score", prob.alias("probability"), F.when(complete, 1).otherwise(0).alias("ml_scored"))
     div = F.when(((s >= 800) & (F.col("probability") < 30)) | ((s < 300) & (F.col("probability") >= 70)), 1).otherwise(0)
-    return out.withColumn("divergence", div)
+    return opinion.select("payer_id", "score", "probability", "ml_scored", div.alias("divergence"))
+
+
+def score_delivery(scorer: Scorer, scored: DataFrame, trained_on: DataFrame) -> DataFrame:
+    """Probabilities of a new registry delivery beside those the same model gives the
+    payers' rows in the delivery that it was trained on (null for new payers)."""
+    old = scorer.percent(trained_on.select("payer_id", *MODEL_FEATURES)).select("payer_id", F.col("probability").alias("old_probability"))
+    new = with_divergence(scorer.percent(scored.select("payer_id", "score", *MODEL_FEATURES)))
+    return new.join(old, "payer_id", "left").select("payer_id", "score", "probability", "ml_scored", "old_probability", "divergence")
+
+
+# ---------------------------------------------------------------- later periods
+
+
+def out_of_time_validation(past: DataFrame, later: DataFrame, cfg: ModelConfig = DEFAULT_CONFIG.models) -> DataFrame:
+    """How well models trained on past labels, and the credit score, rank payers by later labels.
+
+    Both tables have payer_id, the six features and `target`, `later` also
+    `score`. A payer seen in both periods must not be judged by a model that
+    knows it, so payers fall into folds by a hash of their id, and each fold of
+    later payers is judged by a fit on the past payers of the other folds. A fit
+    whose payers all have one label gives every payer the same probability.
+    """
+    fold = F.pmod(F.xxhash64(F.lit(cfg.seed), "payer_id"), F.lit(cfg.n_folds)).alias("fold")
+    past = _stable_rows(past.select("payer_id", *MODEL_FEATURES, "target", fold), cfg)
+    later = later.select("payer_id", *MODEL_FEATURES, "target", "score", fold).checkpoint(eager=True)
+    counted = (F.count(F.lit(1)).alias("n"), F.count_if(F.col("target") == 1).alias("good"))
+    n_past, n_later = past.agg(*counted).first(), later.agg(*counted).first()
+    judged = 0 < n_later.good < n_later.n
+
+    def judge(family: str, k: int) -> DataFrame:
+        held = later.where(F.col("fold") == k)
+        train = past.where(F.col("fold") != k)
+        if train.select("target").distinct().count() < 2:
+            return held.select("target", F.lit(0.5).alias("p_good"))
+        return fit_family(train, family, cfg).transform(held).select("target", "p_good")
+
+    auc = dict.fromkeys(FAMILIES)
+    if judged:
+        tasks = [(family, k) for family in FAMILIES for k in range(cfg.n_folds)]
+        with ThreadPoolExecutor(max_workers=max(1, cfg.parallelism)) as pool:
+            parts = dict(zip(tasks, pool.map(lambda task: judge(*task), tasks)))
+        for family in FAMILIES:
+            auc[family] = exact_auc(reduce(DataFrame.unionByName, [parts[family, k] for k in range(cfg.n_folds)]))
+    score_auc = exact_auc(later, "score") if judged else None
+    return past.sparkSession.createDataFrame(
+        [(family, n_past.n, n_past.good, n_later.n, n_later.good, auc[family], score_auc) for family in FAMILIES],
+        "model string, n_past bigint, n_past_good bigint, n_later bigint, n_later_good bigint, later_auc double, score_auc double",
+    )
+
+
+# ---------------------------------------------------------------- calibration
 
 
 def calibration_table(run: ModelRun) -> DataFrame:

@@ -80,6 +80,16 @@ def issue_date_filter(
     return slips.where(cond)
 
 
+def labels_before_and_since(slips: DataFrame, cut: dt.date | str) -> tuple[DataFrame, DataFrame]:
+    """Payers with a slip issued before `cut`, and those with one issued on or after it, each
+    with `target` 1 when none of the payer's slips of that period defaulted."""
+    since = iso_date("issue_date") >= F.lit(cut).cast("date")
+    failed = defaulted("settled_value", "settlement_type")
+    rows = slips.select("payer_id", since.alias("since"), failed.alias("failed")).where("payer_id is not null and since is not null")
+    labels = rows.groupBy("payer_id", "since").agg((1 - F.max("failed")).alias("target")).checkpoint(eager=True)
+    return labels.where("not since").drop("since"), labels.where("since").drop("since")
+
+
 def monthly_volume(slips: DataFrame) -> DataFrame:
     """Slips per issue month 'yyyy-MM', oldest first; invalid dates form a null month, last."""
     return (

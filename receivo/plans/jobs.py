@@ -395,6 +395,24 @@ def ml_probability(spark, base_dir):
     return models.ml_probability(run, _scored_master(spark, base_dir))
 
 
+def stored_model_scoring(spark, base_dir, cfg: RiskConfig = DEFAULT_CONFIG):
+    """Trains on the registry and its slips, stores the calibrated model, and scores the next
+    registry delivery with what was stored."""
+    i = _in(spark, base_dir)
+    out = new_work_dir(spark, "stored_model")
+    _run(spark, base_dir, cfg).scorer.save(spark, out)
+    scorer = models.Scorer.load(spark, out)
+    return models.score_delivery(scorer, registry.with_score(registry.registry(i.payers_next), cfg), registry.registry(i.payers))
+
+
+def out_of_time_validation(spark, base_dir, cut="2024-01-01", cfg: RiskConfig = DEFAULT_CONFIG):
+    """Models trained on slips issued before `cut`, judged by the slips issued since."""
+    i = _in(spark, base_dir)
+    scored = registry.with_score(registry.registry(i.payers), cfg).checkpoint(eager=True)
+    past, later = (scored.join(period, "payer_id") for period in slips.labels_before_and_since(i.slips, cut))
+    return models.out_of_time_validation(past, later, cfg.models)
+
+
 # ------------------------------------------------------------------ portfolio
 
 
@@ -738,6 +756,12 @@ def streaming_payer_totals(spark, base_dir, folder=None):
     return feed.payer_totals_table(spark, f"{out}/table")
 
 
+def incoming_duplicates(spark, base_dir, folder=None):
+    """Reads what has arrived since the last run with the same `folder` (all of it in a new one)."""
+    out = folder or new_work_dir(spark, "incoming_duplicates")
+    return feed.incoming_duplicates(spark, feed.slip_stream(spark, table_path(base_dir, "slips")), out)
+
+
 def late_arrivals_report(spark, base_dir, folder=None):
     """Reads what has arrived since the last run with the same `folder` (all of it in a new one)."""
     out = folder or new_work_dir(spark, "late_arrivals")

@@ -773,3 +773,14 @@ SELECT CAST(share_pct AS INTEGER) AS share_pct, CAST(issuer_threshold AS INTEGER
   coalesce(sum(value) FILTER (WHERE dup_share >= share_pct / 100 OR n_issuers >= issuer_threshold), 0e0) AS suspect_value
 FROM g, p GROUP BY ALL"""
 )
+
+REFERENCE_SQL["incoming_duplicates"] = f"""WITH r AS (SELECT DISTINCT * FROM slips WHERE slip_id IS NOT NULL),
+i AS (SELECT slip_id, min(received_at) AS first_id FROM r GROUP BY slip_id),
+c AS (SELECT payer_id, issuer_id, face_value, due_date, min(received_at) AS first_content FROM r
+      WHERE {_iso('due_date')} IS NOT NULL GROUP BY ALL),
+a AS (SELECT r.*, CASE WHEN first_id < received_at THEN first_id END AS by_id,
+        CASE WHEN first_content < received_at THEN first_content END AS by_content
+      FROM r LEFT JOIN i USING (slip_id) LEFT JOIN c USING (payer_id, issuer_id, face_value, due_date))
+SELECT slip_id, payer_id, issuer_id, face_value, due_date, received_at, CASE WHEN by_id IS NULL THEN 0 ELSE 1 END AS repeats_id,
+  CASE WHEN by_content IS NULL THEN 0 ELSE 1 END AS repeats_content, least(by_id, by_content) AS first_received_at
+FROM a WHERE by_id IS NOT NULL OR by_content IS NOT NULL"""

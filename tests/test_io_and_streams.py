@@ -111,18 +111,47 @@ def _slips_rows():
     return rows
 
 
+def _land(rows, folder, name):
+    arrow_types = {"string": pa.string(), "double": pa.float64(), "timestamp": pa.timestamp("us")}
+    schema = pa.schema([(f.name, arrow_types[f.dataType.typeName()]) for f in SLIPS.fields])
+    table = pa.Table.from_pylist([dict(zip(SLIPS.fieldNames(), r)) for r in rows], schema=schema)
+    pq.write_table(table, os.path.join(folder, f"{name}.parquet"))
+
+
+def _slip(slip_id, payer, value, day, due="2024-05-01"):
+    return (slip_id, payer, "I1", "2024-01-01", due, None, value, None, "Pago", "DM", dt.datetime(2024, 2, day))
+
+
+def test_duplicate_alerts_do_not_depend_on_the_order_of_arrival(spark):
+    landing, out = os.path.join(_fresh(), "landing"), _fresh()
+    os.makedirs(landing)
+
+    def alerts():
+        found = feed.incoming_duplicates(spark, feed.slip_stream(spark, landing, 1), out).collect()
+        return sorted((r.slip_id, r.received_at.day, r.repeats_id, r.repeats_content, r.first_received_at.day) for r in found)
+
+    _land([], landing, "a")
+    assert alerts() == []
+    _land([_slip("S1", "P1", 10.0, 5), _slip("S1", "P1", 10.0, 5), _slip("S2", "P2", 7.0, 6), _slip(None, "P2", 7.0, 1)], landing, "b")
+    assert alerts() == []  # a redelivery is no repeat, and a slip without an id is not compared
+    # same id as S1 with other content; same content as S2 under another id; the same time as S2; incomplete or invalid content
+    late = [_slip("S1", "P9", 1.0, 9), _slip("S3", "P2", 7.0, 8), _slip("S4", "P2", 7.0, 6)]
+    late += [_slip("S5", None, 3.0, 3), _slip("S6", None, 3.0, 4), _slip("S7", "P3", 3.0, 3, "2024-02-30"), _slip("S8", "P3", 3.0, 4, "2024-02-30")]
+    _land(late, landing, "c")
+    assert alerts() == alerts() == [("S1", 9, 1, 0, 5), ("S3", 8, 0, 1, 6)]
+    # an earlier slip lands last: what was first until now becomes the repeat
+    _land([_slip("S0", "P2", 7.0, 2)], landing, "d")
+    assert alerts() == [("S1", 9, 1, 0, 5), ("S2", 6, 0, 1, 2), ("S3", 8, 0, 1, 2), ("S4", 6, 0, 1, 2)]
+
+
 def test_feed_ingest_and_totals_survive_restart(spark):
     rows = _slips_rows()
     out = _fresh()
     flat = os.path.join(_fresh(), "landing")
     os.makedirs(flat)
 
-    arrow_types = {"string": pa.string(), "double": pa.float64(), "timestamp": pa.timestamp("us")}
-    schema = pa.schema([(f.name, arrow_types[f.dataType.typeName()]) for f in SLIPS.fields])
-
     def land(df, name):
-        table = pa.Table.from_pylist([r.asDict() for r in df.collect()], schema=schema)
-        pq.write_table(table, os.path.join(flat, f"{name}.parquet"))
+        _land([tuple(r) for r in df.collect()], flat, name)
 
     land(spark.createDataFrame(rows[:6], SLIPS), "a")
     feed.slip_feed_ingest(feed.slip_stream(spark, flat), f"{out}/table", f"{out}/ckpt")

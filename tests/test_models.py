@@ -1,12 +1,15 @@
 """Laws of the model workflow on the sf0.01 tables (small model sizes keep it quick)."""
 
 import math
+import tempfile
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
 
-from receivo.config import ModelConfig
-from receivo.operators import models, payers
+from receivo.config import MODEL_FEATURES, ModelConfig, RiskConfig
+from receivo.operators import models, payers, registry, slips
+from receivo.plans import jobs
 from receivo.sources.tables import Inputs
 
 
@@ -60,6 +63,8 @@ def test_models_beat_chance_and_calibrate(spark, labelled):
     prob = models.ml_probability(run, scored).join(run.data.select("payer_id", "split", "target"), "payer_id")
     assert prob.where((F.col("probability") < 0) | (F.col("probability") > 100)).isEmpty()
     assert prob.where((F.col("ml_scored") == 0) & (F.col("probability") != 0)).isEmpty()
+    missing = scored.where(" or ".join(f"{c} is null" for c in MODEL_FEATURES)).count()
+    assert prob.where("ml_scored = 0").count() == missing > 0
     m = {r.target: r.p for r in prob.where("split = 'test' AND ml_scored = 1").groupBy("target").agg(F.avg("probability").alias("p")).collect()}
     assert m[1] > m[0]
     imp = models.feature_importance(run).collect()
@@ -82,3 +87,60 @@ def test_full_assessment_small(spark, data_dir):
         != (((F.col("score") >= 800) & (F.col("probability") < 30)) | ((F.col("score") < 300) & (F.col("probability") >= 70)))
     )
     assert bad.isEmpty()
+
+
+SMALL = RiskConfig(models=ModelConfig(forest_trees=10, boosted_rounds=10, forest_max_depth=6))
+
+
+@pytest.mark.parametrize("family", models.FAMILIES)
+def test_stored_model_scores_as_the_fitted_one(spark, data_dir, family):
+    i = Inputs(spark, f"{data_dir}/sf0.001")
+    scored = payers.scored_master(i.payers, i.slips).checkpoint(eager=True)
+    scorer = models.train_models(scored, SMALL.models, (family,), with_cv=False).scorer
+    path = f"{tempfile.mkdtemp(prefix='run-', dir='/tmp')}/stored"
+    scorer.save(spark, path)
+    loaded = models.Scorer.load(spark, path)
+    assert loaded.fitted.stats == scorer.fitted.stats and loaded.calibration == scorer.calibration
+    assert loaded.percent(scored).exceptAll(scorer.percent(scored)).isEmpty()
+
+
+def test_next_delivery_is_scored_by_the_stored_model(spark, data_dir):
+    i = Inputs(spark, f"{data_dir}/sf0.001")
+    rows = {r.payer_id: r for r in jobs.stored_model_scoring(spark, f"{data_dir}/sf0.001", SMALL).collect()}
+    old = {r.payer_id: tuple(r)[1:] for r in i.payers.select("payer_id", *MODEL_FEATURES).collect()}
+    new = {r.payer_id: tuple(r)[1:] for r in i.payers_next.select("payer_id", *MODEL_FEATURES).collect()}
+    score = {r.payer_id: r.score for r in registry.credit_score(i.payers_next).collect()}
+    assert {k: r.score for k, r in rows.items()} == score
+    for k, r in rows.items():
+        assert 0 <= r.probability <= 100 and r.ml_scored == (None not in new[k])
+        assert (r.old_probability is None) == (k not in old)
+        if old.get(k) == new[k]:
+            assert r.probability == r.old_probability
+
+
+def test_labels_before_and_since_a_date(spark):
+    rows = [
+        ("P1", "2023-12-31", 0.0), ("P1", "2023-05-01", 5.0), ("P1", "2024-01-01", 5.0),
+        ("P2", "2024-02-01", None), ("P3", "2023-02-30", 0.0), (None, "2023-01-01", 0.0), ("P4", None, 0.0),
+    ]
+    slips_in = spark.createDataFrame([(*r, "Pago") for r in rows], "payer_id string, issue_date string, settled_value double, settlement_type string")
+    past, later = slips.labels_before_and_since(slips_in, "2024-01-01")
+    assert [tuple(r) for r in past.collect()] == [("P1", 0)]
+    assert sorted(tuple(r) for r in later.collect()) == [("P1", 1), ("P2", 0)]
+
+
+def test_later_slips_judge_models_of_past_slips(spark, data_dir):
+    got = jobs.out_of_time_validation(spark, f"{data_dir}/sf0.01", cfg=SMALL).collect()
+    assert [r.model for r in got] == list(models.FAMILIES) and len({tuple(r)[1:5] + (r.score_auc,) for r in got}) == 1
+    assert all(0 < r.n_past_good < r.n_past and 0.5 < r.later_auc <= 1 and 0 <= r.score_auc <= 1 for r in got)
+    # nothing to judge by after the last slip, and nothing to learn from before the first
+    assert all(r.n_later == 0 and r.later_auc is None and r.score_auc is None for r in jobs.out_of_time_validation(spark, f"{data_dir}/sf0.01", "2999-01-01", SMALL).collect())
+    assert all(r.n_past == 0 and r.later_auc == 0.5 for r in jobs.out_of_time_validation(spark, f"{data_dir}/sf0.01", "1900-01-01", SMALL).collect())
+
+
+def test_payers_are_judged_by_fits_that_left_them_out(spark):
+    """Labels here are random and each payer has its own features, so only a fit that has seen the payer could know them."""
+    rows = [(f"P{k}", *(float((k * p) % 997) for p in (7, 11, 13, 17, 19, 23)), zlib.crc32(b"%d" % k) % 2, 500) for k in range(900)]
+    same = spark.createDataFrame(rows, "payer_id string, " + ", ".join(f"{c} double" for c in MODEL_FEATURES) + ", target int, score int")
+    got = {r.model: r for r in models.out_of_time_validation(same, same, SMALL.models).collect()}
+    assert got["logistic"].score_auc == 0.5 and all(abs(r.later_auc - 0.5) < 0.1 for r in got.values())

@@ -10,7 +10,7 @@ from receivo.plans import jobs
 SKIP = {
     "full_assessment", "logistic_model", "forest_model", "boosted_model", "cross_validation",
     "model_leaderboard", "platt_calibration", "feature_importance", "ml_probability", "export_divergent",
-    "csv_assessment",
+    "csv_assessment", "stored_model_scoring", "out_of_time_validation",
 }
 NAMES = sorted(
     n for n, f in vars(jobs).items()
