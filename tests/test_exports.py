@@ -49,6 +49,8 @@ def test_files_hold_the_returned_rows_in_order(spark, data_dir, name, sep, comma
 class Learner:
     """Stands for a fitted model whose output is the first feature."""
 
+    features = MODEL_FEATURES
+
     def transform(self, df):
         raw = F.coalesce(F.col(MODEL_FEATURES[0]), F.lit(0.0))
         return df.withColumns({"raw": raw, "p_good": 1 / (1 + F.exp(-raw))})
