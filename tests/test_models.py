@@ -144,3 +144,8 @@ def test_payers_are_judged_by_fits_that_left_them_out(spark):
     same = spark.createDataFrame(rows, "payer_id string, " + ", ".join(f"{c} double" for c in MODEL_FEATURES) + ", target int, score int")
     got = {r.model: r for r in models.out_of_time_validation(same, same, SMALL.models).collect()}
     assert got["logistic"].score_auc == 0.5 and all(abs(r.later_auc - 0.5) < 0.1 for r in got.values())
+
+
+def test_forest_keeps_the_place_of_rows_in_its_trees():
+    """Led down from the root for every level, deep trees take a time that grows with the square of their depth."""
+    assert models._estimator("forest", ModelConfig(), 100).getCacheNodeIds()
