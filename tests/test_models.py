@@ -149,3 +149,12 @@ def test_payers_are_judged_by_fits_that_left_them_out(spark):
 def test_forest_keeps_the_place_of_rows_in_its_trees():
     """Led down from the root for every level, deep trees take a time that grows with the square of their depth."""
     assert models._estimator("forest", ModelConfig(), 100).getCacheNodeIds()
+
+
+def test_each_model_scores_the_test_payers_once(labelled, monkeypatch):
+    """A deep forest is large, and each scoring query sends it to the tasks again."""
+    scored, transform = [], models.FittedModel.transform
+    monkeypatch.setattr(models.FittedModel, "transform", lambda self, df: scored.append(self.family) or transform(self, df))
+    run = models.train_models(labelled, SMALL.models, ("logistic",), with_cv=False)
+    assert models.calibration_table(run).count() == run.data.where("split = 'test'").count()
+    assert scored == ["logistic"]
