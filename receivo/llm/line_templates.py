@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,14 +21,6 @@ OWN_SHARE = 20
 SETTINGS_SHARE = 10
 
 
-def least_documents(documents: int) -> int:
-    """Documents in which a template must stand to recur: 3 up to a thousand, then with their fourth root.
-
-    In a larger corpus more sentences begin alike by chance.
-    """
-    return max(3, math.ceil(3 * (documents / 1000) ** 0.25))
-
-
 def _parsed(line: Column) -> Column:
     """The line with variable fields for tokens that hold a digit, and single spaces."""
     even = F.regexp_replace(F.regexp_replace(line, _VARIABLE, FIELD), r"\s+", " ")
@@ -117,17 +107,17 @@ def recurring_lines(lines: DataFrame, least: int, depth: int) -> DataFrame:
 
 
 def drop_recurring_lines(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: int | None = None, depth: int = 4, count_col: str = "dropped_lines"
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: int = 3, depth: int = 4, count_col: str = "dropped_lines"
 ) -> DataFrame:
     """Remove the lines whose template recurs in at least `least` documents that are not copies.
 
-    By default `least` follows the number of documents (`least_documents`). All
-    rows and columns of `docs` stay; `text_col` loses the recurring lines and
-    `count_col` (replaced if there is one) has their number. Blank lines stay,
-    and so do null and empty texts. Repeated rows are copies.
+    `least` does not follow the size of the corpus. Lines of one or two words also
+    recur by chance; a larger `least` spares them. All rows and columns of `docs`
+    stay; `text_col` loses the recurring lines and `count_col` (replaced if there is
+    one) has their number. Blank lines stay, and so do null and empty texts.
+    Repeated rows are copies.
     """
     columns = [c for c in docs.columns if c != count_col]
-    least = least or least_documents(docs.count())
     # Texts that share a key by chance share lines to drop, which recur in any case.
     key = F.xxhash64(F.col(id_col), F.col(text_col))
     lines = staged(_lines(docs, key, text_col, depth), "lines")

@@ -91,6 +91,15 @@ def test_frames_of_short_pages_go_and_edited_copies_stay(spark):
     assert tuple(got[0])[2:5] == ("k", 1, 2)
 
 
+def test_a_footer_of_three_pages_goes_from_a_corpus_of_any_size(spark):
+    rng = np.random.default_rng(8)
+    pages = [f"{made_up_words(rng, 12)}\nWrite to the editors of this page" for _ in range(3)]
+    others = [made_up_words(rng, 12) for _ in range(1500)]
+    docs = spark.createDataFrame(list(enumerate(pages + others)), "doc_id int, text string")
+    got = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(docs).collect()}
+    assert got == {i: t.split("\n")[0] for i, t in enumerate(pages + others)}
+
+
 def test_a_very_long_line_and_a_very_long_token(spark):
     texts = ["a1 " * 300_000 + "\nCall 5 now", "x" * 2_000_000 + "\nCall 6 now", "y " * 9 + "\nCall 7 now", "One more text here\n Call  8\tnow\r"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
