@@ -25,9 +25,8 @@ SENT = 50_000
 WIDTH = 24
 # The texts are dealt into as many groups as there are rates; the network learns from one after the other.
 RATES = (0.02, 0.01, 0.005)
-# Share of the places in each text that it learns from, tokens that a group's texts are
-# gone over again for, and the most passes. A task reads about as many tokens.
-LEARNT, TASK_TOKENS, PASSES = 0.25, 1_000_000, 4
+# Tokens that a task learns from, about.
+TASK_TOKENS = 1_000_000
 _NOISE, _STEP = 96, 512
 # Different words a worker counts before it passes the counts on, and contexts scored at once.
 _COUNTED, _CONTEXTS = 500_000, 4096
@@ -174,17 +173,16 @@ def _summed(at: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
 class Trainer:
     """Noise-contrastive estimation: tells true tokens from noise drawn by the classes' shares."""
 
-    def __init__(self, network: Network, shares: np.ndarray, rate: float, passes: float, seed: int):
+    def __init__(self, network: Network, shares: np.ndarray, rate: float, seed: int):
         self.network = network.like(network.flat())
-        self.rate, self.passes, self.steps, self.tokens = rate, passes, 0, 0
+        self.rate, self.steps, self.tokens = rate, 0, 0
         self.random = np.random.default_rng(seed)
         self.reach, self.expected = np.cumsum(shares), np.log(shares * _NOISE).astype(np.float32)
         self.mean = [np.zeros_like(w) for w in network.weights()]
         self.spread = [np.zeros_like(w) for w in network.weights()]
 
     def learn(self, c: Coded) -> None:
-        whole = range(int(np.ceil(self.passes)))
-        places = np.concatenate([self.random.permutation(len(c.own)) for _ in whole])[: int(np.ceil(self.passes * len(c.own)))]
+        places = self.random.permutation(len(c.own))
         for k in range(0, len(places), _STEP):
             at = places[k : k + _STEP]
             self._step(c.before[at], c.last[at], c.own[at])
@@ -216,14 +214,13 @@ def train(docs: DataFrame, known: Vocabulary, text_col: str = "text") -> Network
     The texts are dealt into groups by hash. Every task improves the network of
     the group before on its texts, and the tasks' weights are averaged by the
     tokens they learnt from, so the driver holds one network at any corpus size.
-    Texts of a small corpus are gone over several times.
+    It learns from every token once.
     """
     shares = known.shares()
     network = untrained(shares)
     sent = docs.sparkSession.sparkContext.broadcast(known)
     group = F.pmod(F.xxhash64(text_col), F.lit(len(RATES)))
     in_group = 1 + (known.listed_total.sum() + known.kind_total.sum()) / len(RATES)
-    passes = min(PASSES, max(LEARNT, TASK_TOKENS / in_group))
     for turn, rate in enumerate(RATES):
 
         def improved(batches: Iterator[pa.RecordBatch], start: Network = network, rate: float = rate) -> Iterator[pa.RecordBatch]:
@@ -231,7 +228,7 @@ def train(docs: DataFrame, known: Vocabulary, text_col: str = "text") -> Network
             for batch in batches:
                 texts = batch.column(0).to_pylist()
                 if texts:
-                    trainer = trainer or Trainer(start, shares, rate, passes, len(texts))
+                    trainer = trainer or Trainer(start, shares, rate, len(texts))
                     trainer.learn(coded(texts, sent.value))
             if trainer:
                 w = trainer.network.flat().astype(float) * trainer.tokens

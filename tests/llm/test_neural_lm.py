@@ -76,6 +76,15 @@ def test_probabilities_of_all_words_add_up_to_one(spark, small):
     assert lm.text_scores(asked, learn).count() == len(texts) + len(every)
 
 
+def test_every_token_is_learnt_from_once(spark, small):
+    texts = sentences(40)
+    known = lm.vocabulary(lm.word_counts(spark.createDataFrame([(t,) for t in texts], "text string")))
+    trainer = lm.Trainer(lm.untrained(known.shares()), known.shares(), 0.02, 1)
+    for part in (texts[:3], texts[3:]):
+        trainer.learn(lm.coded(part, known))
+    assert trainer.tokens == sum(len(words(t)) for t in texts)
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     got = {r.doc_id: r for r in lm.text_scores(docs, F.lit(False)).collect()}
