@@ -98,6 +98,13 @@ def test_steps_keep_clean_documents(spark, folder):
     assert ids(stages.without_benchmark(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))) == [i for i in range(len(TEXTS)) if i != 44]
 
 
+def test_a_footer_goes_beside_any_number_of_other_documents(spark):
+    pages = [f"{prose(30)}\nWrite to the editors of this page" for _ in range(3)]
+    rows = [(i, t, len(t)) for i, t in enumerate(pages + [prose(12) for _ in range(1500)])]
+    got = {r.doc_id: (r.text, r.n_chars) for r in stages.without_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, n_chars int")).collect()}
+    assert all(got[i] == (t.split("\n")[0], len(t.split("\n")[0])) for i, t in enumerate(pages))
+
+
 def test_one_row_of_each_group_stays(spark):
     a, b = prose(80), prose(80)
     rows = [(1, a, "x"), (1, a, "x"), (2, a, "y"), (3, b, "z"), (3, prose(80), "other text"), (None, b, "w"), (None, None, "v"), (None, None, "v"), (9, "", "u")]
