@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,23 @@ def bounded_batches(spark: SparkSession) -> SparkSession:
     return spark
 
 
+# Folders of the tables staged since the innermost `scratch` was opened.
+_STAGED: ContextVar[list[str] | None] = ContextVar("staged", default=None)
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables staged inside when it ends. None of them may be read later."""
+    outer = _STAGED.set([])
+    try:
+        yield
+    finally:
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        for made in map(spark.sparkContext._jvm.org.apache.hadoop.fs.Path, _STAGED.get()):
+            made.getFileSystem(conf).delete(made, True)
+        _STAGED.reset(outer)
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write a table to the shared folder and read it back.
 
@@ -30,6 +49,8 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_work_dir(spark, name)
+    if (made := _STAGED.get()) is not None:
+        made.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from receivo.functions.hot_keys import join_per_key
-from receivo.llm.common import staged
+from receivo.llm.common import scratch, staged
+from receivo.session import new_work_dir
 
 FIELD = "<*>"
 # A token with a digit. It is looked for at the start of a token only, so long ones take one pass.
@@ -120,9 +121,14 @@ def drop_recurring_lines(
     columns = [c for c in docs.columns if c != count_col]
     # Texts that share a key by chance share lines to drop, which recur in any case.
     key = F.xxhash64(F.col(id_col), F.col(text_col))
-    lines = staged(_lines(docs, key, text_col, depth), "lines")
-    drops = _join_few(lines.select("doc", "line"), recurring_lines(lines, least, depth), "line", "docs", "recurring_lines")
-    drops = drops.groupBy("doc").agg(F.collect_set("line").alias("drop"))
+    path = new_work_dir(docs.sparkSession, "lines_to_drop")
+    # The lines take more room than the texts, and only those to drop are read again.
+    with scratch(docs.sparkSession):
+        lines = staged(_lines(docs, key, text_col, depth), "lines")
+        drops = _join_few(lines.select("doc", "line"), recurring_lines(lines, least, depth), "line", "docs", "recurring_lines")
+        drops = drops.groupBy("doc").agg(F.collect_set("line").alias("drop"))
+        drops.write.parquet(path)
+    drops = docs.sparkSession.read.schema(drops.schema).parquet(path)
 
     # The input's columns travel in a struct, so that no name of theirs can clash.
     rows = docs.select(key.alias("doc"), F.struct(*columns).alias("row")).join(drops, "doc", "left")

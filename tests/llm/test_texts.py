@@ -2,10 +2,12 @@
 
 import re
 import time
+from pathlib import Path
 
 import numpy as np
 
 from receivo.llm import language_id, license_scan, license_texts, line_quality, line_templates, phrase_index
+from receivo.session import shared_dir
 
 
 def words(text):
@@ -100,6 +102,15 @@ def test_a_footer_of_three_pages_goes_from_a_corpus_of_any_size(spark):
     assert got == {i: t.split("\n")[0] for i, t in enumerate(pages + others)}
 
 
+def test_the_lines_are_not_left_on_disk(spark):
+    before = set(Path(shared_dir(spark).removeprefix("file:")).iterdir())
+    docs = spark.createDataFrame([(i, f"{w} stands here alone\nCall {i} now") for i, w in enumerate("abcde")], "doc_id int, text string")
+    found = line_templates.drop_recurring_lines(docs)
+    left = set(Path(shared_dir(spark).removeprefix("file:")).iterdir()) - before
+    assert [p.name.rsplit("-", 1)[0] for p in left] == ["lines_to_drop"]
+    assert [r.dropped_lines for r in found.collect()] == [1] * 5
+
+
 def test_a_very_long_line_and_a_very_long_token(spark):
     texts = ["a1 " * 300_000 + "\nCall 5 now", "x" * 2_000_000 + "\nCall 6 now", "y " * 9 + "\nCall 7 now", "One more text here\n Call  8\tnow\r"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
