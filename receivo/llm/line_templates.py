@@ -28,10 +28,18 @@ def _parsed(line: Column) -> Column:
     return F.trim(F.when(line.rlike(_UNEVEN), even).otherwise(line))
 
 
-def _join_few(rows: DataFrame, per_key: DataFrame, key: str, n: str, name: str) -> DataFrame:
-    """Inner join with one row per key. Up to half a million keys are sent to the rows; more are joined by key."""
+def _join_hashes(rows: DataFrame, per_key: DataFrame, key: str, n: str, name: str) -> DataFrame:
+    """Inner join with one row per key, where keys are 64-bit hashes of which most rows have none.
+
+    Each key sets one of 64 million bits, by its own first 26. These few megabytes
+    are sent to the rows, so that hardly any without a partner is shuffled.
+    """
     per_key = staged(per_key, name)
-    return rows.join(F.broadcast(per_key), key) if per_key.count() <= 500_000 else join_per_key(rows, per_key, key, n)
+    word, bit = F.shiftright(key, 44), F.shiftright(key, 38).bitwiseAND(63).cast("int")
+    bits = per_key.select(word.alias("word"), bit.alias("bit")).distinct()
+    bits = bits.groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits"))
+    likely = rows.withColumn("word", word).join(F.broadcast(bits), "word").where(F.getbit("bits", bit) == 1)
+    return join_per_key(likely.select(rows.columns), per_key, key, n, by_shuffle=True)
 
 
 def _lines(docs: DataFrame, key: Column, text_col: str, depth: int) -> DataFrame:
@@ -65,12 +73,12 @@ def _templates(lines: DataFrame, least: int, depth: int) -> DataFrame:
     field. If fields are half of these tokens or more, the line is its own template.
     """
     leaves = lines.groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") >= least)
-    rows = _join_few(lines.select("leaf", "line", "parsed"), leaves, "leaf", "n", "leaves")
+    rows = _join_hashes(lines.select("leaf", "line", "parsed"), leaves, "leaf", "n", "leaves")
     rows = staged(rows.groupBy("leaf", "line").agg(F.first("parsed").alias("parsed"), F.count("*").alias("docs")), "different_lines")
     below = F.slice(F.split("parsed", " "), depth + 1, F.greatest(F.size(F.split("parsed", " ")) - depth, F.lit(0)))
     tokens = rows.select("leaf", "line", "docs", F.posexplode(below).alias("at", "token")).withColumn("place", F.xxhash64("leaf", "at", "token"))
     fixed = tokens.groupBy("place").agg(F.sum("docs").alias("docs"), F.count("*").alias("n")).where(F.col("docs") >= least).select("place", "n")
-    fixed = _join_few(tokens.select("place", "line"), fixed, "place", "n", "fixed_tokens")
+    fixed = _join_hashes(tokens.select("place", "line"), fixed, "place", "n", "fixed_tokens")
     # The places' hashes have their position in them, so their order does not matter.
     fixed = fixed.groupBy("line").agg(F.count("*").alias("fixed"), F.xxhash64(F.array_sort(F.collect_list("place"))).alias("template"))
     rows = rows.select("leaf", "line", F.size(below).alias("below")).join(fixed, "line", "left")
@@ -95,8 +103,8 @@ def recurring_lines(lines: DataFrame, least: int, depth: int) -> DataFrame:
 
     stretches = lines.select("doc", "line", F.explode("stretches").alias("stretch"))
     seen = stretches.groupBy("stretch").agg(F.count("*").alias("n")).where(F.col("n") >= least)
-    edited = _join_few(stretches, seen, "stretch", "n", "stretches").select("doc", "line")
-    placed = _join_few(lines.select("doc", "line"), common, "line", "docs", "common_lines")
+    edited = _join_hashes(stretches, seen, "stretch", "n", "stretches").select("doc", "line")
+    placed = _join_hashes(lines.select("doc", "line"), common, "line", "docs", "common_lines")
     shared = placed.select("doc", "line").unionByName(edited).distinct()
     shared = shared.groupBy("doc", "line").agg(F.lit(1).alias("shared"))
     own = lines.select("doc", "line", "n").join(shared, ["doc", "line"], "left").groupBy("doc")
@@ -125,13 +133,13 @@ def drop_recurring_lines(
     # The lines take more room than the texts, and only those to drop are read again.
     with scratch(docs.sparkSession):
         lines = staged(_lines(docs, key, text_col, depth), "lines")
-        drops = _join_few(lines.select("doc", "line"), recurring_lines(lines, least, depth), "line", "docs", "recurring_lines")
+        drops = _join_hashes(lines.select("doc", "line"), recurring_lines(lines, least, depth), "line", "docs", "recurring_lines")
         drops = drops.groupBy("doc").agg(F.collect_set("line").alias("drop"))
         drops.write.parquet(path)
     drops = docs.sparkSession.read.schema(drops.schema).parquet(path)
 
     # The input's columns travel in a struct, so that no name of theirs can clash.
-    rows = docs.select(key.alias("doc"), F.struct(*columns).alias("row")).join(drops, "doc", "left")
+    rows = docs.select(key.alias("doc"), F.struct(*columns).alias("row")).join(drops.hint("merge"), "doc", "left")
     text = F.col("row").getField(text_col)
     kept = F.filter(F.split(text, "\n"), lambda line: ~F.array_contains("drop", F.xxhash64(_parsed(line))))
     rows = rows.select("row", F.when(F.col("drop").isNotNull(), kept).alias("kept"))

@@ -102,6 +102,19 @@ def test_a_footer_of_three_pages_goes_from_a_corpus_of_any_size(spark):
     assert got == {i: t.split("\n")[0] for i, t in enumerate(pages + others)}
 
 
+def test_few_lines_are_joined_as_many_are(spark):
+    docs = spark.createDataFrame([(i, f"text {'abcdefgh'[i]} stands here\nPage {i} of 9") for i in range(8)], "doc_id int, text string")
+    plan = line_templates.drop_recurring_lines(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_join_by_hashes_finds_every_partner(spark):
+    rows = spark.range(3000).selectExpr("id", "if(id % 10 = 0, null, xxhash64(id % 700)) as h")
+    per_key = spark.range(0, 900, 3).selectExpr("xxhash64(id) as h", "5L as n")
+    found = line_templates._join_hashes(rows, per_key, "h", "n", "hashes").select("id", "n").collect()
+    assert sorted(tuple(r) for r in found) == [(i, 5) for i in range(3000) if i % 10 and i % 700 % 3 == 0]
+
+
 def test_the_lines_are_not_left_on_disk(spark):
     before = set(Path(shared_dir(spark).removeprefix("file:")).iterdir())
     docs = spark.createDataFrame([(i, f"{w} stands here alone\nCall {i} now") for i, w in enumerate("abcde")], "doc_id int, text string")
