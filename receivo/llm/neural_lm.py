@@ -30,6 +30,8 @@ TASK_TOKENS = 1_000_000
 _NOISE, _STEP = 96, 512
 # Different words a worker counts before it passes the counts on, and contexts scored at once.
 _COUNTED, _CONTEXTS = 500_000, 4096
+# The kind of words by their last two bytes. A space, which no word has, stands for a missing byte.
+_KIND = np.array([[crc32(bytes([a, b]).split(b" ")[-1]) % KINDS for b in range(256)] for a in range(256)])
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -102,13 +104,19 @@ class Coded:
     words: list[bytes]
 
 
+def kinds(words: list[bytes]) -> np.ndarray:
+    """The kind of each word, looked up by its last two bytes for all words at once."""
+    text = np.frombuffer(b" ".join([b" ", *words]), np.uint8)
+    ends = 1 + np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
+    return _KIND[text[ends - 2], text[ends - 1]]
+
+
 def coded(texts: list[str | None], known: Vocabulary) -> Coded:
     parts = [tokens(t) for t in texts]
     words = list(chain.from_iterable(parts))
     length = np.array([len(p) for p in parts], np.int64)
     number = np.fromiter(map(known.number.get, words, [-1] * len(words)), np.int64, len(words))
-    own, other = number.copy(), np.flatnonzero((number < 0) | (number >= known.listed))
-    own[other] = [known.listed + crc32(words[k][-2:]) % KINDS for k in other]
+    own = np.where((number < 0) | (number >= known.listed), known.listed + kinds(words), number)
     place = np.arange(len(words)) - np.repeat(np.cumsum(length) - length, length)
     start = np.int64(known.size)
     last = np.where(place > 0, np.roll(own, 1), start)
@@ -162,6 +170,7 @@ def untrained(shares: np.ndarray, seed: int = 1) -> Network:
 
 def _summed(at: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
     """Sum of the rows of each index."""
+    at = at.astype(np.int16)  # classes are few, and short integers are sorted much faster
     order = np.argsort(at, kind="stable")
     at = at[order]
     first = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
@@ -202,10 +211,21 @@ class Trainer:
         gradients = [_summed(before, pull, n + 1), _summed(last, pull, n + 1), _summed(classes, push, n), bias]
         self.steps += 1
         for w, g, mean, spread in zip(net.weights(), gradients, self.mean, self.spread):
+            # in place, since these steps take much of the time
             g /= len(own)
-            mean += 0.1 * (g - mean)
-            spread += 0.001 * (g * g - spread)
-            w += self.rate * (mean / (1 - 0.9**self.steps)) / (np.sqrt(spread / (1 - 0.999**self.steps)) + 1e-7)
+            step = g - mean
+            step *= 0.1
+            mean += step
+            g *= g
+            g -= spread
+            g *= 0.001
+            spread += g
+            np.divide(mean, 1 - 0.9**self.steps, out=step)
+            step *= self.rate
+            np.sqrt(np.divide(spread, 1 - 0.999**self.steps, out=g), out=g)
+            g += 1e-7
+            step /= g
+            w += step
 
 
 def train(docs: DataFrame, known: Vocabulary, text_col: str = "text") -> Network:

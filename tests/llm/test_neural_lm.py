@@ -4,6 +4,7 @@ import math
 import random
 import re
 from collections import Counter
+from zlib import crc32
 
 import numpy as np
 import pytest
@@ -91,3 +92,9 @@ def test_nothing_to_learn_from(spark):
     assert (got[1].n_tokens, got[1].n_known, got[1].train_tokens, got[1].base_score) == (3, 0, 0, 0)
     assert got[2].n_tokens == 1 and got[2].score < 0
     assert lm.text_scores(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_kinds_go_by_the_last_two_bytes():
+    some = [b"", b"a", b"ab", b"xab", "é".encode(), b"\xff", b"", b"b"]
+    assert lm.kinds(some).tolist() == [crc32(w[-2:]) % lm.KINDS for w in some]
+    assert lm.kinds([]).tolist() == []
